@@ -24,6 +24,14 @@ def raw_landings(spark: SparkSession, folder: str, day: date | None = None) -> D
     return raw
 
 
+def latest_raw_day(spark: SparkSession, folder: str) -> date | None:
+    """The latest day folder that holds landed raw records (one scalar)."""
+    from barlake.functions.keys import folder_date
+
+    row = table(spark, folder, "raw_bars").agg(F.max(folder_date(F.col("file_key")))).first()
+    return row[0] if row else None
+
+
 def current(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """Current raw: per key, the latest landing."""
     return current_raw(raw_landings(spark, folder, day))
