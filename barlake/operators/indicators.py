@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from barlake.functions.rounding import nan_to_null, round_metric
 
-BY_TICKER = Window.partitionBy("ticker").orderBy("date")
+
+def by_ticker():
+    """Each ticker's rows in date order (built on use: a window needs a session)."""
+    return Window.partitionBy("ticker").orderBy("date")
+
 
 # Prices are summed as integers of 1e-8 units, so a moving average does not
 # depend on summation order or on how Spark evaluates the frame.
@@ -23,7 +27,7 @@ _PRICE_UNITS = 100_000_000
 
 
 def _frame(n: int):
-    return BY_TICKER.rowsBetween(-(n - 1), 0)
+    return by_ticker().rowsBetween(-(n - 1), 0)
 
 
 def _close() -> Column:
@@ -39,7 +43,7 @@ def moving_average(n: int, digits: int = 4) -> Column:
 
 
 def previous_close() -> Column:
-    return F.lag(_close()).over(BY_TICKER)
+    return F.lag(_close()).over(by_ticker())
 
 
 def price_delta() -> Column:
@@ -120,7 +124,7 @@ def gold_metrics(history: DataFrame, short: int = 7, long: int = 30,
 def filled_close_return(history: DataFrame, digits: int = 6) -> DataFrame:
     """Daily return where a missing close is carried forward from the last one."""
     carried = F.last(_close(), ignorenulls=True).over(
-        BY_TICKER.rowsBetween(Window.unboundedPreceding, 0))
+        by_ticker().rowsBetween(Window.unboundedPreceding, 0))
     staged = history.withColumn("filled_close", carried)
-    prev = F.lag("filled_close").over(BY_TICKER)
+    prev = F.lag("filled_close").over(by_ticker())
     return staged.withColumn("daily_return", simple_return(F.col("filled_close"), prev, digits))

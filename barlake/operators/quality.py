@@ -6,21 +6,24 @@ its comparison is true, so NULL and NaN (typed as NULL) violate it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.bronze import type_records
 
-RULES: dict[str, Column] = {
-    "close_positive": F.col("close") > 0,
-    "volume_positive": F.col("volume") > 0,
-    "high_ge_low": F.col("high") >= F.col("low"),
+# Each rule's condition on a typed bar; a record violates it unless it holds.
+RULES: dict[str, Callable[[], Column]] = {
+    "close_positive": lambda: F.col("close") > 0,
+    "volume_positive": lambda: F.col("volume") > 0,
+    "high_ge_low": lambda: F.col("high") >= F.col("low"),
 }
 VIOLATION_COLUMNS = ["file_key", "ticker", "date", "open", "high", "low", "close", "volume"]
 
 
 def violates(rule: str) -> Column:
-    return ~F.coalesce(RULES[rule], F.lit(False))
+    return ~F.coalesce(RULES[rule](), F.lit(False))
 
 
 def rule_violations(current: DataFrame, rule: str) -> DataFrame:
