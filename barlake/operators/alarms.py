@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import utc_date
@@ -17,11 +17,26 @@ def metric_rows(events: DataFrame, metric: str) -> DataFrame:
 
 def error_alarm(events: DataFrame, seconds: int = 300, threshold: float = 1.0) -> DataFrame:
     """Per job, epoch-aligned windows whose summed errors reach ``threshold``."""
-    errors = metric_rows(events, "Errors")
-    windows = errors.groupBy("job", F.window("ts", f"{seconds} seconds").alias("w")).agg(
-        F.sum("value").alias("errors"))
-    return windows.filter(F.col("errors") >= threshold).select(
-        "job", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "errors")
+    return window_sums(metric_rows(events, "Errors"), seconds).filter(F.col("errors") >= threshold)
+
+
+def window_start(ts: Column, seconds: int = 300) -> Column:
+    """Start of the epoch-aligned tumbling window holding ``ts``."""
+    step = seconds * 1_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(step)).cast("bigint") * F.lit(step))
+
+
+def window_sums(errors: DataFrame, seconds: int = 300) -> DataFrame:
+    """Summed ``value`` per job and window.
+
+    The window start is computed from the instant, so the result does not
+    depend on the session time zone; the sum combines map-side.
+    """
+    start = window_start(F.col("ts"), seconds)
+    sums = errors.groupBy("job", start.alias("window_start")).agg(F.sum("value").alias("errors"))
+    return sums.select("job", "window_start",
+                       (F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS")).alias("window_end"),
+                       "errors")
 
 
 def daily_max_alarm(events: DataFrame, threshold: float = 10.0, metric: str = "EstimatedCharges") -> DataFrame:

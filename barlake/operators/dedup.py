@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barlake.functions.casting import text_to_timestamp
 
 
-def _pick(df: DataFrame, keys: list[str], order: list[str], agg=F.min) -> DataFrame:
+def keep_first(df: DataFrame, keys: list[str], order: list[str], agg=F.min) -> DataFrame:
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest]).alias("_w")
     return df.groupBy(*keys).agg(agg(packed).alias("_w")).select(
@@ -28,12 +28,12 @@ def current_raw(raw: DataFrame) -> DataFrame:
     once.  The instant is parsed, so 'Z' and '+00:00' forms compare equal.
     """
     stamped = raw.withColumn("_landed", text_to_timestamp(F.col("ingested_at")))
-    return _pick(stamped, ["file_key"], ["_landed"], agg=F.max).drop("_landed")
+    return keep_first(stamped, ["file_key"], ["_landed"], agg=F.max).drop("_landed")
 
 
 def first_file_per_bar(typed: DataFrame, keys: tuple[str, ...] = ("ticker", "date")) -> DataFrame:
     """One row per bar key: the one with the smallest ``file_key`` (binary order)."""
-    return _pick(typed, list(keys), ["file_key"])
+    return keep_first(typed, list(keys), ["file_key"])
 
 
 def latest_snapshot_rows(silver: DataFrame) -> DataFrame:

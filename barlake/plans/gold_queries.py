@@ -33,9 +33,11 @@ FROM (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY snapshot_y
 WHERE rn = 1
 """
 
-# Gold: stored silver plus the five indicators, computed per ticker by row.
-GOLD_METRICS_SQL = f"""
-WITH s AS ({STORED_SILVER_SQL}),
+# Gold: a history plus the five indicators, computed per ticker by row.
+def gold_sql(history_sql: str) -> str:
+    """Gold over the bars ``history_sql`` returns (one row per ticker and date)."""
+    return f"""
+WITH s AS ({history_sql}),
 b AS (SELECT *, CASE WHEN isnan(close) THEN NULL ELSE close END AS c,
              CAST(round_even(CASE WHEN isnan(close) THEN NULL ELSE close END * 1e8, 0) AS BIGINT) AS cu
       FROM s),
@@ -72,6 +74,9 @@ SELECT ticker, date, open, high, low, close, volume, ingested_at, source, extrac
 FROM m
 """
 
+
+GOLD_METRICS_SQL = gold_sql(STORED_SILVER_SQL)
+
 # Per-ticker deltas and the 14-row mean gain and loss, unrounded.
 DELTAS_SQL = f"""
 WITH s AS ({STORED_SILVER_SQL}),
