@@ -99,32 +99,48 @@ def insert_new(lake: Lake, batches: DataFrame) -> None:
         lake.append_silver(new)
 
 
-def refresh_gold(lake: Lake, tickers: DataFrame | None = None) -> None:
-    """Bring gold up to date with silver for ``tickers`` (default: all).
-
-    For each ticker, the earliest silver date missing from gold is where its
-    indicators start to change; rows from there on are recomputed over the
-    ticker's history and the gold years they fall in are rewritten with the
-    other tickers' rows kept.
-    """
+def missing_from_gold(lake: Lake, tickers: DataFrame | None = None) -> DataFrame:
+    """Per ticker, the earliest silver date that gold lacks (``ticker``, ``_start``)."""
     silver = lake.silver()
     if tickers is not None:
         silver = silver.join(broadcast_if_small(tickers.select("ticker").distinct()), "ticker", "left_semi")
-    gold = lake.gold()
-    missing = silver.select("ticker", "date").join(gold.select("ticker", "date"), ["ticker", "date"], "left_anti")
-    starts = materialize(missing.groupBy("ticker").agg(F.min("date").alias("_start")))
+    gold = lake.gold().select("ticker", "date")
+    missing = silver.select("ticker", "date").join(gold, ["ticker", "date"], "left_anti")
+    return missing.groupBy("ticker").agg(F.min("date").alias("_start"))
+
+
+def recompute_gold(lake: Lake, starts: DataFrame) -> None:
+    """Recompute each ticker's gold rows dated on or after its ``_start``.
+
+    Rows before the start keep their indicators (a row's indicators depend
+    only on earlier rows); from the start on, rows are recomputed over the
+    ticker's whole silver history, so removed or inserted bars are
+    reflected.  Gold years from the earliest start on are rewritten with the
+    other tickers' rows kept.
+    """
+    starts = materialize(starts.groupBy("ticker").agg(F.min("_start").alias("_start")))
     if starts.isEmpty():
         return
-    history = silver.join(broadcast_if_small(starts), "ticker")
+    small = broadcast_if_small(starts)
+    history = lake.silver().join(small, "ticker")
     fresh = gold_metrics(history.select(*BAR_COLUMNS, "_start")).filter(F.col("date") >= F.col("_start"))
     first_year = starts.agg(F.min(F.year("_start"))).first()[0]
-    kept = (gold.filter(F.col("year") >= first_year)
-            .join(broadcast_if_small(starts), "ticker", "left")
+    kept = (lake.gold().filter(F.col("year") >= first_year)
+            .join(small, "ticker", "left")
             .filter(F.col("_start").isNull() | (F.col("date") < F.col("_start"))))
     out = materialize(kept.select(*GOLD_COLUMNS).unionByName(fresh.select(*GOLD_COLUMNS)))
     lake.replace_gold_years(out)
 
 
+def refresh_gold(lake: Lake, tickers: DataFrame | None = None) -> None:
+    """Bring gold up to date with an insert-only silver for ``tickers`` (default: all).
+
+    Driven by the silver rows gold lacks, so a retry after a failure between
+    the silver and gold writes catches gold up.
+    """
+    recompute_gold(lake, missing_from_gold(lake, tickers))
+
+
 def gold_of(lake: Lake, tickers: DataFrame | None) -> DataFrame:
     """Gold rows of ``tickers`` (all when None) as stored."""
     gold = lake.gold().select(*GOLD_COLUMNS)

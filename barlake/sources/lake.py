@@ -9,7 +9,11 @@ Layout under a root folder:
 * ``silver``: insert-only bar history (Parquet), partitioned by the bar's year
   and sorted by (ticker, date) inside each file;
 * ``gold``: silver with indicators, partitioned like silver;
-* ``quarantine``: raw records that failed typing, partitioned like raw.
+* ``quarantine``: raw records that failed typing, partitioned like raw;
+* ``history``: the stored history a lake starts from, partitioned like
+  silver and never rewritten by the jobs;
+* ``landings``: every raw record a stream has picked up, partitioned by the
+  key's day and the micro-batch that brought it.
 
 Replacing a day or a year uses dynamic partition overwrite, so other
 partitions stay untouched.  A write that reads the partitions it replaces
@@ -38,6 +42,7 @@ BRONZE_LAYER_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField("file_key"
                                    + _DAY_PART_FIELDS)
 SILVER_LAYER_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
 GOLD_LAYER_SCHEMA = T.StructType(GOLD_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
+LANDINGS_SCHEMA = T.StructType(RAW_SCHEMA.fields + _DAY_PART_FIELDS + [T.StructField("batch", T.LongType())])
 QUARANTINE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("reason", T.StringType())]
                                  + _DAY_PART_FIELDS)
 
@@ -93,6 +98,12 @@ class Lake:
     def gold(self) -> DataFrame:
         return self._read("gold", GOLD_LAYER_SCHEMA, "parquet", "*.parquet")
 
+    def history(self) -> DataFrame:
+        return self._read("history", SILVER_LAYER_SCHEMA, "parquet", "*.parquet").select(*BAR_COLUMNS)
+
+    def landings(self) -> DataFrame:
+        return self._read("landings", LANDINGS_SCHEMA, "parquet", "*.parquet")
+
     def quarantine(self) -> DataFrame:
         return self._read("quarantine", QUARANTINE_SCHEMA, "json", "*.json")
 
@@ -136,6 +147,20 @@ class Lake:
         out = rows.select(*BAR_COLUMNS).withColumn("year", F.year("date"))
         self._replace(out.repartition("year").sortWithinPartitions("ticker", "date"), "silver", ["year"])
 
+    def replace_history(self, rows: DataFrame) -> None:
+        out = rows.select(*BAR_COLUMNS).withColumn("year", F.year("date"))
+        self._replace(out.repartition("year").sortWithinPartitions("ticker", "date"), "history", ["year"])
+
+    def record_landings(self, records: DataFrame, batch_id: int) -> None:
+        """Keep a micro-batch's raw records under their day and batch.
+
+        Rewriting the same batch replaces only its own partitions, so a
+        retried batch is recorded once.
+        """
+        rows = (records.select(*RAW_SCHEMA.fieldNames()).withColumns(_day_parts_of_key())
+                .withColumn("batch", F.lit(batch_id).cast("long")))
+        self._replace(rows.repartition(*DAY_PARTS), "landings", DAY_PARTS + ["batch"])
+
     def replace_gold_years(self, rows: DataFrame) -> None:
         """Replace the gold year partitions present in ``rows``."""
         out = rows.select(*GOLD_COLUMNS).withColumn("year", F.year("date"))
