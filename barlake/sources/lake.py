@@ -13,7 +13,7 @@ Layout under a root folder:
 * ``history``: the stored history a lake starts from, partitioned like
   silver and never rewritten by the jobs;
 * ``landings``: every raw record a stream has picked up, partitioned by the
-  key's day and the micro-batch that brought it.
+  key's month and the micro-batch that brought it.
 
 Replacing a day or a year uses dynamic partition overwrite, so other
 partitions stay untouched.  A write that reads the partitions it replaces
@@ -33,16 +33,17 @@ from barlake.functions.dates import partition_parts
 from barlake.functions.keys import folder_date, is_data_file
 from barlake.operators.dedup import current_raw
 from barlake.schemas import BAR_COLUMNS, BAR_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, RAW_SCHEMA
-from barlake.session import broadcast_if_small, checkpoint_root
+from barlake.session import broadcast_if_small, work_folder
 
 DAY_PARTS = ["year", "month", "day"]
+MONTH_PARTS = ["year", "month"]
 _DAY_PART_FIELDS = [T.StructField(p, T.StringType()) for p in DAY_PARTS]
 RAW_LAYER_SCHEMA = T.StructType(RAW_SCHEMA.fields + _DAY_PART_FIELDS)
 BRONZE_LAYER_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField("file_key", T.StringType())]
                                    + _DAY_PART_FIELDS)
 SILVER_LAYER_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
 GOLD_LAYER_SCHEMA = T.StructType(GOLD_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
-LANDINGS_SCHEMA = T.StructType(RAW_SCHEMA.fields + _DAY_PART_FIELDS + [T.StructField("batch", T.LongType())])
+LANDINGS_SCHEMA = T.StructType(RAW_SCHEMA.fields + _DAY_PART_FIELDS[:2] + [T.StructField("batch", T.LongType())])
 QUARANTINE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("reason", T.StringType())]
                                  + _DAY_PART_FIELDS)
 
@@ -55,9 +56,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's shared folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage: write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    A reliable ``checkpoint`` would compute the plan twice (once to count,
+    once to save); a written table is computed once, read column by column,
+    and survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -120,7 +128,7 @@ class Lake:
         are merged with the new ones, the latest landing per key kept, and
         those day partitions replaced.  Returns the keys written.
         """
-        fresh = records.select(*RAW_SCHEMA.fieldNames()).withColumns(_day_parts_of_key())
+        fresh = records.select(*RAW_SCHEMA.fieldNames()).withColumns(day_parts_of_key())
         days = broadcast_if_small(fresh.select(*DAY_PARTS).distinct())
         stored = self.raw().join(days, DAY_PARTS, "left_semi")
         merged = current_raw(stored.unionByName(fresh)).select(*RAW_LAYER_SCHEMA.fieldNames())
@@ -130,11 +138,11 @@ class Lake:
 
     def replace_bronze(self, batch: DataFrame) -> None:
         """Replace the bronze day partitions the batch's records are filed under."""
-        rows = batch.select(*BAR_COLUMNS, "file_key").withColumns(_day_parts_of_key())
+        rows = batch.select(*BAR_COLUMNS, "file_key").withColumns(day_parts_of_key())
         self._replace(rows.repartition(*DAY_PARTS).sortWithinPartitions("ticker", "date"), "bronze", DAY_PARTS)
 
     def quarantine_records(self, rejected: DataFrame) -> None:
-        rows = rejected.select(*RAW_SCHEMA.fieldNames(), "reason").withColumns(_day_parts_of_key())
+        rows = rejected.select(*RAW_SCHEMA.fieldNames(), "reason").withColumns(day_parts_of_key())
         self._replace(materialize(rows), "quarantine", DAY_PARTS, "json")
 
     def append_silver(self, rows: DataFrame) -> None:
@@ -157,9 +165,10 @@ class Lake:
         Rewriting the same batch replaces only its own partitions, so a
         retried batch is recorded once.
         """
-        rows = (records.select(*RAW_SCHEMA.fieldNames()).withColumns(_day_parts_of_key())
+        rows = (records.select(*RAW_SCHEMA.fieldNames()).withColumns(day_parts_of_key())
                 .withColumn("batch", F.lit(batch_id).cast("long")))
-        self._replace(rows.repartition(*DAY_PARTS), "landings", DAY_PARTS + ["batch"])
+        self._replace(rows.repartition(*MONTH_PARTS).sortWithinPartitions("file_key"), "landings",
+                      MONTH_PARTS + ["batch"])
 
     def replace_gold_years(self, rows: DataFrame) -> None:
         """Replace the gold year partitions present in ``rows``."""
@@ -167,7 +176,7 @@ class Lake:
         self._replace(out.repartition("year").sortWithinPartitions("ticker", "date"), "gold", ["year"])
 
 
-def _day_parts_of_key() -> dict:
+def day_parts_of_key() -> dict:
     y, m, d = partition_parts(folder_date(F.col("file_key")))
     return {"year": F.format_string("%04d", y), "month": m, "day": d}
 

@@ -34,7 +34,7 @@ from barlake.operators.dedup import current_raw, keep_first
 from barlake.plans import lake_jobs
 from barlake.schemas import BAR_COLUMNS, RAW_SCHEMA
 from barlake.session import broadcast_if_small
-from barlake.sources.lake import DAY_PARTS, Lake, materialize
+from barlake.sources.lake import DAY_PARTS, MONTH_PARTS, Lake, day_parts_of_key, materialize
 
 
 def _days_of(df: DataFrame) -> DataFrame:
@@ -45,10 +45,14 @@ def apply_landings(lake: Lake, records: DataFrame, batch_id: int) -> None:
     """Merge one micro-batch of raw records into bronze, silver and gold."""
     lake.record_landings(records, batch_id)
     landed = lake.landings()
-    days = materialize(_days_of(landed.filter(F.col("batch") == batch_id)))
+    keyed = landed.filter(F.col("batch") == batch_id).select("file_key").withColumns(day_parts_of_key())
+    days = materialize(_days_of(keyed))
     if days.isEmpty():
         return
-    day_rows = landed.join(broadcast_if_small(days), DAY_PARTS, "left_semi")
+    months = days.select(*MONTH_PARTS).distinct()
+    day_rows = (landed.join(broadcast_if_small(months), MONTH_PARTS, "left_semi")
+                .select(*RAW_SCHEMA.fieldNames()).withColumns(day_parts_of_key())
+                .join(broadcast_if_small(days), DAY_PARTS, "left_semi"))
     typed = type_records(current_raw(day_rows.select(*RAW_SCHEMA.fieldNames())))
     typed = materialize(typed)
 
