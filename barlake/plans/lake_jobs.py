@@ -240,17 +240,14 @@ def ingest_day(lake: Lake, tickers: DataFrame, provider: DataFrame, target: date
     return IngestResult(extracted, ingest_summary(target, extracted), written)
 
 
-def daily_run(lake: Lake, raw: DataFrame, tickers: DataFrame, provider: DataFrame, target: date,
-              clock: datetime | None = None, source: str = DEFAULT_SOURCE,
-              version: str = DEFAULT_VERSION) -> tuple[IngestResult, DaysResult | None]:
-    """Ingest a day, then transform every folder day that received a bar.
+def transform_landed(lake: Lake, raw: DataFrame, ingest: IngestResult) -> DaysResult | None:
+    """Transform every folder day that received a bar in ``ingest``.
 
     ``raw`` is the raw history outside the lake; the lake's landed records
-    replace records with the same key.
+    replace records with the same key.  None when nothing landed.
     """
-    ingest = ingest_day(lake, tickers, provider, target, clock, source, version)
     if ingest.written == 0:
-        return ingest, None
+        return None
     days = materialize(ingest.extracted.filter(F.col("status") == "ok")
                        .select(F.col("date").alias("_day")).distinct())
     first, last = days.agg(F.min("_day"), F.max("_day")).first()
@@ -258,4 +255,12 @@ def daily_run(lake: Lake, raw: DataFrame, tickers: DataFrame, provider: DataFram
         raw_in_days(lake.raw(), first, last).select("file_key", *RAW_FIELDS))
     landed_days = (all_raw.withColumn("_day", folder_date(F.col("file_key")))
                    .join(broadcast_if_small(days), "_day", "left_semi").drop("_day"))
-    return ingest, process_days(lake, current_raw(landed_days), fail_fast=True)
+    return process_days(lake, current_raw(landed_days), fail_fast=True)
+
+
+def daily_run(lake: Lake, raw: DataFrame, tickers: DataFrame, provider: DataFrame, target: date,
+              clock: datetime | None = None, source: str = DEFAULT_SOURCE,
+              version: str = DEFAULT_VERSION) -> tuple[IngestResult, DaysResult | None]:
+    """Ingest a day, then transform every folder day that received a bar."""
+    ingest = ingest_day(lake, tickers, provider, target, clock, source, version)
+    return ingest, transform_landed(lake, raw, ingest)

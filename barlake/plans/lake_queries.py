@@ -97,18 +97,33 @@ def _day(spark: SparkSession, folder: str, day: date | None) -> date:
 
 # -- jobs ---------------------------------------------------------------------
 
+def _no_gold(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], GOLD_SCHEMA)
+
+
 def transform_day(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
-    """Gold of the tickers one raw day touches, after bronze, silver and gold are written."""
+    """Gold of the tickers one raw day touches, after bronze, silver and gold are written.
+
+    A day without raw records writes nothing, so the lake is not even set up.
+    """
+    day = day or _yesterday(spark, folder)
+    raw = _raw(spark, folder)
+    if lake_jobs.raw_in_days(raw, day, day).isEmpty():
+        return _no_gold(spark)
     lake = _seeded(spark, folder, "transform-day")
-    return lake_jobs.transform_day(lake, _raw(spark, folder), day or _yesterday(spark, folder)).gold
+    return lake_jobs.transform_day(lake, raw, day).gold
 
 
 def replay_days(spark: SparkSession, folder: str, first: date | None = None,
                 last: date | None = None) -> DataFrame:
     """Gold of the tickers touched by any accepted day of [first, last]."""
     day = _yesterday(spark, folder)
+    first, last = first or day, last or first or day
+    raw = _raw(spark, folder)
+    if lake_jobs.raw_in_days(raw, first, last).isEmpty():
+        return _no_gold(spark)
     lake = _seeded(spark, folder, "replay-days")
-    return lake_jobs.replay_days(lake, _raw(spark, folder), first or day, last or first or day).gold
+    return lake_jobs.replay_days(lake, raw, first, last).gold
 
 
 def rebuild_lake(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,11 +150,12 @@ def daily_run(spark: SparkSession, folder: str, target: date | None = None, cloc
               source: str = DEFAULT_SOURCE, version: str = DEFAULT_VERSION) -> DataFrame:
     """Gold of the tickers that landed a bar in today's ingestion."""
     tickers, provider, target, clock = _ingest_args(spark, folder, target, clock)
-    lake = _seeded(spark, folder, "daily-run")
-    _, days = lake_jobs.daily_run(lake, _raw(spark, folder), tickers, provider, target, clock, source, version)
-    if days is None:
-        return spark.createDataFrame([], GOLD_SCHEMA)
-    return days.gold
+    lake = _lake(spark, "daily-run")
+    ingest = lake_jobs.ingest_day(lake, tickers, provider, target, clock, source, version)
+    if ingest.written == 0:
+        return _no_gold(spark)
+    lake_jobs.seed(lake, inputs.silver(spark, folder))
+    return lake_jobs.transform_landed(lake, _raw(spark, folder), ingest).gold
 
 
 def export_extract_json(spark: SparkSession, folder: str, target: date | None = None,
