@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +33,7 @@ from barlake.functions.dates import partition_parts
 from barlake.functions.keys import folder_date, is_data_file
 from barlake.operators.dedup import current_raw
 from barlake.schemas import BAR_COLUMNS, BAR_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, RAW_SCHEMA
-from barlake.session import broadcast_if_small, work_folder
+from barlake.session import work_folder
 
 DAY_PARTS = ["year", "month", "day"]
 MONTH_PARTS = ["year", "month"]
@@ -55,6 +55,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def partition_values(parts: DataFrame) -> list[tuple]:
+    """The distinct partition values in ``parts`` (a list bounded by the calendar)."""
+    return [tuple(r) for r in parts.distinct().collect()]
+
+
+def in_partitions(columns: list[str], values: list[tuple]) -> Column:
+    """A predicate on partition columns only, so the scan prunes to ``values``."""
+    key = F.concat_ws("/", *[F.col(c).cast("string") for c in columns])
+    return key.isin(["/".join(str(v) for v in row) for row in values])
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage: write ``df`` once as a Parquet table in the shared folder and read it back.
 
@@ -129,8 +140,8 @@ class Lake:
         those day partitions replaced.  Returns the keys written.
         """
         fresh = records.select(*RAW_SCHEMA.fieldNames()).withColumns(day_parts_of_key())
-        days = broadcast_if_small(fresh.select(*DAY_PARTS).distinct())
-        stored = self.raw().join(days, DAY_PARTS, "left_semi")
+        days = partition_values(fresh.select(*DAY_PARTS))
+        stored = self.raw().filter(in_partitions(DAY_PARTS, days))
         merged = current_raw(stored.unionByName(fresh)).select(*RAW_LAYER_SCHEMA.fieldNames())
         merged = materialize(merged.repartition(*DAY_PARTS).sortWithinPartitions("file_key"))
         self._replace(merged, "raw", DAY_PARTS, "json")

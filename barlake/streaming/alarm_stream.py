@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import utc_date
 from barlake.operators.alarms import COPY_KEY, metric_rows, window_sums, window_start
 from barlake.schemas import RUN_EVENT_SCHEMA
-from barlake.session import broadcast_if_small
-from barlake.sources.lake import materialize, path_exists
+from barlake.sources.lake import in_partitions, materialize, partition_values, path_exists
 
 EVENT_FIELDS = COPY_KEY + ["day"]
 
@@ -59,10 +58,10 @@ class AlarmStore:
         errors = metric_rows(batch, "Errors").withColumn(
             "day", utc_date(window_start(F.col("ts"), self.seconds)))
         errors = materialize(errors.select(*EVENT_FIELDS))
-        days = errors.select("day").distinct()
-        if days.isEmpty():
+        days = partition_values(errors.select("day"))
+        if not days:
             return
-        stored = self._read("events", errors).join(broadcast_if_small(days), "day", "left_semi")
+        stored = self._read("events", errors).filter(in_partitions(["day"], days))
         merged = materialize(stored.unionByName(errors).distinct())
         self._replace(merged, "events")
         sums = window_sums(merged, self.seconds).withColumn("day", utc_date(F.col("window_start")))

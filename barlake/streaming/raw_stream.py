@@ -33,12 +33,8 @@ from barlake.operators.bronze import type_records
 from barlake.operators.dedup import current_raw, keep_first
 from barlake.plans import lake_jobs
 from barlake.schemas import BAR_COLUMNS, RAW_SCHEMA
-from barlake.session import broadcast_if_small
-from barlake.sources.lake import DAY_PARTS, MONTH_PARTS, Lake, day_parts_of_key, materialize
-
-
-def _days_of(df: DataFrame) -> DataFrame:
-    return df.select(*DAY_PARTS).distinct()
+from barlake.sources.lake import (DAY_PARTS, MONTH_PARTS, Lake, day_parts_of_key, in_partitions, materialize,
+                                  partition_values)
 
 
 def apply_landings(lake: Lake, records: DataFrame, batch_id: int) -> None:
@@ -46,13 +42,13 @@ def apply_landings(lake: Lake, records: DataFrame, batch_id: int) -> None:
     lake.record_landings(records, batch_id)
     landed = lake.landings()
     keyed = landed.filter(F.col("batch") == batch_id).select("file_key").withColumns(day_parts_of_key())
-    days = materialize(_days_of(keyed))
-    if days.isEmpty():
+    days = partition_values(keyed.select(*DAY_PARTS))
+    if not days:
         return
-    months = days.select(*MONTH_PARTS).distinct()
-    day_rows = (landed.join(broadcast_if_small(months), MONTH_PARTS, "left_semi")
+    months = sorted({d[:2] for d in days})
+    day_rows = (landed.filter(in_partitions(MONTH_PARTS, months))
                 .select(*RAW_SCHEMA.fieldNames()).withColumns(day_parts_of_key())
-                .join(broadcast_if_small(days), DAY_PARTS, "left_semi"))
+                .filter(in_partitions(DAY_PARTS, days)))
     typed = type_records(current_raw(day_rows.select(*RAW_SCHEMA.fieldNames())))
     typed = materialize(typed)
 
@@ -61,7 +57,7 @@ def apply_landings(lake: Lake, records: DataFrame, batch_id: int) -> None:
         lake.quarantine_records(rejected)
 
     old_bronze = materialize(
-        lake.bronze().join(broadcast_if_small(days), DAY_PARTS, "left_semi").select("ticker", "date"))
+        lake.bronze().filter(in_partitions(DAY_PARTS, days)).select("ticker", "date"))
     bronze = keep_first(typed.filter(F.col("ok")).select(*BAR_COLUMNS, "file_key", "folder_date"),
                         ["folder_date", "ticker", "date"], ["file_key"])
     bronze = materialize(bronze)
