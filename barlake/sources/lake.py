@@ -128,6 +128,21 @@ class Lake:
 
     # -- writing --------------------------------------------------------
 
+    def _laid_out(self, df: DataFrame, parts: list[str], sort: list[str], spread_by: str | None = None) -> DataFrame:
+        """Rows grouped for a partitioned write: one task per partition value.
+
+        The explicit task count keeps adaptive execution from coalescing a
+        small write into a single task.  Layers whose partitions are bounded
+        by the universe (a day of bronze, a year of silver) need no more; raw
+        days are unbounded, so ``spread_by`` spreads each over several tasks.
+        """
+        n = self.spark.sparkContext.defaultParallelism
+        keys = [F.col(p) for p in parts]
+        spread = max(1, n // 64)
+        if spread_by is not None and spread > 1:
+            keys.append(F.pmod(F.xxhash64(spread_by), F.lit(spread)))
+        return df.repartition(n, *keys).sortWithinPartitions(*parts, *sort)
+
     def _replace(self, df: DataFrame, name: str, parts: list[str], fmt: str = "parquet") -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).format(fmt).save(self.layer(name)))
@@ -143,32 +158,34 @@ class Lake:
         days = partition_values(fresh.select(*DAY_PARTS))
         stored = self.raw().filter(in_partitions(DAY_PARTS, days))
         merged = current_raw(stored.unionByName(fresh)).select(*RAW_LAYER_SCHEMA.fieldNames())
-        merged = materialize(merged.repartition(*DAY_PARTS).sortWithinPartitions("file_key"))
-        self._replace(merged, "raw", DAY_PARTS, "json")
+        merged = materialize(merged)
+        self._replace(self._laid_out(merged, DAY_PARTS, ["file_key"], spread_by="file_key"), "raw", DAY_PARTS,
+                      "json")
         return fresh.select("file_key").distinct()
 
     def replace_bronze(self, batch: DataFrame) -> None:
         """Replace the bronze day partitions the batch's records are filed under."""
         rows = batch.select(*BAR_COLUMNS, "file_key").withColumns(day_parts_of_key())
-        self._replace(rows.repartition(*DAY_PARTS).sortWithinPartitions("ticker", "date"), "bronze", DAY_PARTS)
+        self._replace(self._laid_out(rows, DAY_PARTS, ["ticker", "date"]), "bronze", DAY_PARTS)
 
     def quarantine_records(self, rejected: DataFrame) -> None:
         rows = rejected.select(*RAW_SCHEMA.fieldNames(), "reason").withColumns(day_parts_of_key())
-        self._replace(materialize(rows), "quarantine", DAY_PARTS, "json")
+        self._replace(self._laid_out(rows, DAY_PARTS, ["file_key"], spread_by="file_key"), "quarantine",
+                      DAY_PARTS, "json")
 
     def append_silver(self, rows: DataFrame) -> None:
         """Add bars new to silver under the year of their date."""
         out = rows.select(*BAR_COLUMNS).withColumn("year", F.year("date"))
-        (out.repartition("year").sortWithinPartitions("ticker", "date")
+        (self._laid_out(out, ["year"], ["ticker", "date"])
          .write.mode("append").partitionBy("year").parquet(self.layer("silver")))
 
     def replace_silver_years(self, rows: DataFrame) -> None:
         out = rows.select(*BAR_COLUMNS).withColumn("year", F.year("date"))
-        self._replace(out.repartition("year").sortWithinPartitions("ticker", "date"), "silver", ["year"])
+        self._replace(self._laid_out(out, ["year"], ["ticker", "date"]), "silver", ["year"])
 
     def replace_history(self, rows: DataFrame) -> None:
         out = rows.select(*BAR_COLUMNS).withColumn("year", F.year("date"))
-        self._replace(out.repartition("year").sortWithinPartitions("ticker", "date"), "history", ["year"])
+        self._replace(self._laid_out(out, ["year"], ["ticker", "date"]), "history", ["year"])
 
     def record_landings(self, records: DataFrame, batch_id: int) -> None:
         """Keep a micro-batch's raw records under their day and batch.
@@ -178,13 +195,13 @@ class Lake:
         """
         rows = (records.select(*RAW_SCHEMA.fieldNames()).withColumns(day_parts_of_key())
                 .withColumn("batch", F.lit(batch_id).cast("long")))
-        self._replace(rows.repartition(*MONTH_PARTS).sortWithinPartitions("file_key"), "landings",
+        self._replace(self._laid_out(rows, MONTH_PARTS, ["file_key"], spread_by="file_key"), "landings",
                       MONTH_PARTS + ["batch"])
 
     def replace_gold_years(self, rows: DataFrame) -> None:
         """Replace the gold year partitions present in ``rows``."""
         out = rows.select(*GOLD_COLUMNS).withColumn("year", F.year("date"))
-        self._replace(out.repartition("year").sortWithinPartitions("ticker", "date"), "gold", ["year"])
+        self._replace(self._laid_out(out, ["year"], ["ticker", "date"]), "gold", ["year"])
 
 
 def day_parts_of_key() -> dict:
