@@ -102,6 +102,9 @@ def next_bars(requests: DataFrame, provider: DataFrame, tickers: DataFrame, run_
               horizon: int = HORIZON_DAYS, keep_unmatched: bool = False) -> DataFrame:
     """For each request, the first provider bar on or after its target day.
 
+    Among rows of the same day and instant, one with a volume wins over a
+    copy without one; the remaining fields break any further tie.
+
     ``requests`` needs ``request_id``, ``ticker`` and ``target_date`` (NULL
     means the run date).  Output: the request columns plus ``target`` and a
     ``bar`` struct (NULL when no bar lies in [target, target + horizon)).
@@ -114,7 +117,9 @@ def next_bars(requests: DataFrame, provider: DataFrame, tickers: DataFrame, run_
     how = "left" if keep_unmatched else "inner"
     joined = expanded.join(
         bars, (expanded["ticker"] == bars["_bar_ticker"]) & (expanded["date"] == bars["date"]), how,
-    ).select(expanded["*"], F.struct(bars["date"].alias("date"), "ts", *BAR_FIELDS).alias("_cand"),
+    ).select(expanded["*"],
+             F.struct(bars["date"].alias("date"), "ts", nan_to_null(F.col("volume")).isNull().alias("_no_volume"),
+                      *BAR_FIELDS).alias("_cand"),
              bars["_bar_ticker"].isNotNull().alias("_hit"))
     keys = [c for c in requests.columns] + ["target"]
     return joined.groupBy(*keys).agg(F.min(F.when(F.col("_hit"), F.col("_cand"))).alias("bar"))

@@ -90,7 +90,8 @@ ASOF_NEXT_BAR_SQL = f"""
 WITH r AS (SELECT request_id, ticker, coalesce(target_date, {_RUN_DATE_SQL}) AS target FROM requests),
 c AS ({_CANDIDATES_SQL}),
 m AS (SELECT r.request_id, r.ticker, r.target, c.date, c.close,
-        row_number() OVER (PARTITION BY r.request_id ORDER BY c.date, c.ts) AS rn
+        row_number() OVER (PARTITION BY r.request_id ORDER BY c.date, c.ts, c.volume IS NULL OR isnan(c.volume),
+                           c.open, c.high, c.low, c.close, c.volume, c.adj_close) AS rn
       FROM r JOIN c ON c.ticker = r.ticker AND c.date >= r.target AND c.date < r.target + 5)
 SELECT request_id, ticker, target AS target_date, date AS bar_date, close FROM m WHERE rn = 1
 """
@@ -103,7 +104,8 @@ EXTRACT_BATCH_SQL = f"""
 WITH r AS (SELECT request_id, ticker, coalesce(target_date, {_RUN_DATE_SQL}) AS target FROM requests),
 c AS ({_CANDIDATES_SQL}),
 m AS (SELECT r.request_id, c.*,
-        row_number() OVER (PARTITION BY r.request_id ORDER BY c.date, c.ts) AS rn
+        row_number() OVER (PARTITION BY r.request_id ORDER BY c.date, c.ts, c.volume IS NULL OR isnan(c.volume),
+                           c.open, c.high, c.low, c.close, c.volume, c.adj_close) AS rn
       FROM r JOIN c ON c.ticker = r.ticker AND c.date >= r.target AND c.date < r.target + 5),
 b AS (SELECT request_id, date, {', '.join(f'{v} AS {k}' for k, v in _ADJUSTED.items())},
         CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume FROM m WHERE rn = 1),

@@ -212,12 +212,15 @@ def day_parts_of_key() -> dict:
 def write_csv_gz(df: DataFrame, path: str) -> None:
     """Gzip-compressed UTF-8 CSV with one header line, replacing ``path``.
 
-    NULL is written as an empty field; quotes and commas are escaped.
+    NULL is written as an empty field (an empty string is written as
+    ``""`` but, like NULL, reads back as NULL); fields with commas, quotes or
+    line breaks are quoted and quotes doubled, as common CSV readers expect.
     """
-    (df.write.mode("overwrite").option("header", True).option("compression", "gzip")
+    (df.write.mode("overwrite").option("header", True).option("compression", "gzip").option("escape", '"')
      .option("encoding", "UTF-8").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
 
 def read_csv_gz(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("pathGlobFilter", "*.csv.gz")
+    return (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
+            .option("pathGlobFilter", "*.csv.gz")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))

@@ -8,8 +8,21 @@ from __future__ import annotations
 import pytest
 
 from barlake.plans import gold_queries, lake_queries, metric_queries, provider_queries, raw_queries
+from barlake.plans.raw_queries import _IN_LATEST_FOLDER, TYPED_RAW_SQL
 from tests.compare import duckdb_frame, mismatches
 
+# Queries that type a batch strictly: a record that does not type fails the
+# job.  The value says which records the batch covers.
+STRICT = {name: "TRUE" for name in ("bronze_cast", "dedup_bars")}
+STRICT.update({name: _IN_LATEST_FOLDER for name in (
+    "distinct_tickers", "merge_history", "merge_history_new_wins", "touched_history", "union_by_name",
+    "transform_summary", "sink_bronze", "sink_silver")})
+
+
+def _untyped(folder: str, scope: str) -> int:
+    sql = f"SELECT count(*) AS n FROM ({TYPED_RAW_SQL}) WHERE NOT ok AND {scope}"
+    return int(duckdb_frame(folder, sql)["n"][0])
+
 PAIRS = {
     provider_queries: ["normalize_bar", "round_price", "round_metric", "format_dates", "adjust_prices",
                        "filter_date_range", "source_price_history", "filter_universe", "date_offsets",
@@ -33,6 +46,10 @@ CASES = [(module, name) for module, names in PAIRS.items() for name in names]
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 def test_query_equals_statement(spark, request, scale, module, name):
     folder = request.getfixturevalue(scale)
+    if name in STRICT and _untyped(folder, STRICT[name]):
+        with pytest.raises(Exception, match="bronze typing failed|rejected"):
+            getattr(module, name)(spark, folder).toPandas()
+        return
     got = getattr(module, name)(spark, folder).toPandas()
     want = duckdb_frame(folder, getattr(module, f"{name.upper()}_SQL"))
     assert mismatches(got, want) == []
