@@ -25,7 +25,7 @@ from barlake.plans.raw_queries import (_BAR_LIST, CURRENT_RAW_SQL, DAY_BATCH_SQL
 from barlake.plans.provider_queries import run_date
 from barlake.schemas import BAR_COLUMNS, BAR_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, RAW_SCHEMA
 from barlake.session import work_folder
-from barlake.sources.lake import Lake, read_csv_gz, write_csv_gz
+from barlake.sources.lake import Lake, latest_version, new_version, read_csv_gz, write_csv_gz
 from barlake.sources.tables import table
 
 GOLD_TABLE = "gold_stocks"
@@ -163,11 +163,11 @@ def export_extract_json(spark: SparkSession, folder: str, target: date | None =
     """One extraction run's ok records as a JSON snapshot under ``extract_YYYYMMDD``."""
     tickers, provider, target, clock = _ingest_args(spark, folder, target, None)
     extracted = extract_day(tickers, provider, target, clock)
-    path = f"{out or work_folder(spark, 'snapshots')}/extract_{target:%Y%m%d}"
+    folder = f"{out or work_folder(spark, 'snapshots')}/extract_{target:%Y%m%d}"
     ok = extracted.filter(F.col("status") == "ok").select(*BAR_COLUMNS)
-    ok.write.mode("overwrite").option("timestampFormat", INSTANT_FORMAT).json(path)
+    ok.write.mode("errorifexists").option("timestampFormat", INSTANT_FORMAT).json(new_version(folder))
     return (spark.read.schema(BAR_SCHEMA).option("timestampFormat", INSTANT_FORMAT)
-            .option("pathGlobFilter", "*.json").json(path))
+            .option("pathGlobFilter", "*.json").json(latest_version(spark, folder)))
 
 
 # -- sinks --------------------------------------------------------------------
@@ -227,7 +227,7 @@ def sink_raw_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_csv_gz(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Stored history written twice as gzip CSV (the second replacing the first), read back."""
+    """Stored history written twice as gzip CSV (the second version replacing the first), read back."""
     path = out or work_folder(spark, "csv")
     stored = inputs.silver(spark, folder)
     write_csv_gz(stored, path)

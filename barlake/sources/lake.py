@@ -23,6 +23,8 @@ can recompute it after the old files are gone.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -209,18 +211,42 @@ def day_parts_of_key() -> dict:
     return {"year": F.format_string("%04d", y), "month": m, "day": d}
 
 
-def write_csv_gz(df: DataFrame, path: str) -> None:
-    """Gzip-compressed UTF-8 CSV with one header line, replacing ``path``.
+def new_version(path: str) -> str:
+    """A new version folder under ``path``; later versions sort after earlier ones."""
+    stamp = int(time.time() * 1000)
+    return f"{path.rstrip('/')}/version={stamp:014d}-{uuid.uuid4().hex[:8]}"
 
-    NULL is written as an empty field (an empty string is written as
-    ``""`` but, like NULL, reads back as NULL); fields with commas, quotes or
-    line breaks are quoted and quotes doubled, as common CSV readers expect.
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The newest version folder under ``path`` (the files a reader should see)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+    versions = sorted(n for n in names if n.startswith("version="))
+    if not versions:
+        raise FileNotFoundError(f"no version written under {path}")
+    return f"{path.rstrip('/')}/{versions[-1]}"
+
+
+def write_csv_gz(df: DataFrame, path: str) -> str:
+    """Gzip-compressed UTF-8 CSV with one header line, replacing what readers of ``path`` see.
+
+    Each write goes to a new version folder under ``path`` and earlier
+    versions are left in place, so nothing under the caller's folder is
+    deleted.  NULL is written as an empty field (an empty string is written
+    as ``""`` but, like NULL, reads back as NULL); fields with commas, quotes
+    or line breaks are quoted and quotes doubled, as common CSV readers
+    expect.  Returns the version folder written.
     """
-    (df.write.mode("overwrite").option("header", True).option("compression", "gzip").option("escape", '"')
-     .option("encoding", "UTF-8").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+    target = new_version(path)
+    (df.write.mode("errorifexists").option("header", True).option("compression", "gzip").option("escape", '"')
+     .option("encoding", "UTF-8").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(target))
+    return target
 
 
 def read_csv_gz(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The latest version written under ``path`` by ``write_csv_gz``."""
     return (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
             .option("pathGlobFilter", "*.csv.gz")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(latest_version(spark, path)))

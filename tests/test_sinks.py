@@ -8,7 +8,7 @@ import glob
 import duckdb
 
 from barlake.schemas import BAR_SCHEMA, RAW_SCHEMA
-from barlake.sources.lake import Lake, read_csv_gz, write_csv_gz
+from barlake.sources.lake import Lake, latest_version, read_csv_gz, write_csv_gz
 
 ODD_TEXT = ['a,b', 'say "hi"', 'Zürich Ærø', '', None, 'line\nbreak']
 
@@ -30,10 +30,10 @@ def test_csv_gz_round_trips_and_replaces(spark, scratch):
     want = [r.asDict() | {"source": r.source or None} for r in bars.collect()]
     assert sorted([r.asDict() for r in back.collect()], key=lambda d: d["ticker"]) == sorted(
         want, key=lambda d: d["ticker"])
-    files = glob.glob(f"{path}/*.csv.gz")
-    assert files
+    latest = latest_version(spark, path)
+    assert glob.glob(f"{latest}/*.csv.gz") and len(glob.glob(f"{path}/version=*")) == 2
     with_duckdb = duckdb.sql(
-        f"SELECT ticker, source FROM read_csv('{path}/*.csv.gz', header=true, all_varchar=true, quote='\"', "
+        f"SELECT ticker, source FROM read_csv('{latest}/*.csv.gz', header=true, all_varchar=true, quote='\"', "
         "escape='\"')").fetchall()
     assert sorted(with_duckdb, key=lambda r: r[0]) == sorted(
         [(r.ticker, r.source if r.source != "" else None) for r in bars.collect()], key=lambda r: r[0])
