@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import decontamination, exact_dedup, ppm_scoring, sentencepiece_codec
+from barlake.llm import decontamination, exact_dedup, ppm_scoring, sentencepiece_codec, toxicity
 from barlake.sources.tables import table
 
 
@@ -42,3 +42,12 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = ppm_scoring.score_documents(docs, docs.filter(~_held_out(7, 2)))
     return scores.select("doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
                          "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled documents that aren't held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").select("doc_id", "toxic")
+    learned = toxicity.learn(docs.filter(~_held_out(3, 1)), labels.filter(~_held_out(3, 1)))
+    found = toxicity.score_toxicity(docs, learned).select("row.doc_id", "found.score")
+    return found.select("doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
