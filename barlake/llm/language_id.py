@@ -121,7 +121,7 @@ class Network:
         behind = self.layers[1].read(np.take_along_axis(table, turn, 1), kept and kept[1])[turn.T, rows]
         states = np.concatenate([ahead, behind, np.ones((*ahead.shape[:2], 1), np.float32)], 2)
         raw = states @ self.out
-        p = np.exp(raw - raw.max(2, keepdims=True))
+        p = np.exp(raw - raw.max(2, keepdims=True, initial=-1e30))
         return p / p.sum(2, keepdims=True), states
 
     def gradients(self, table: np.ndarray, length: np.ndarray, language: np.ndarray) -> list[np.ndarray]:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import decontamination, exact_dedup, ppm_scoring, sentencepiece_codec, toxicity
+from barlake.llm import (decontamination, exact_dedup, jaccard_join, language_id, license_scan, line_dedup, personal_data,
+                         ppm_scoring, sentencepiece_codec, toxicity)
 from barlake.sources.tables import table
 
 
@@ -51,3 +52,43 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     learned = toxicity.learn(docs.filter(~_held_out(3, 1)), labels.filter(~_held_out(3, 1)))
     found = toxicity.score_toxicity(docs, learned).select("row.doc_id", "found.score")
     return found.select("doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document, the closest first."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = license_scan.scan_licenses(docs).select("row.doc_id", "found.*")
+    best = F.array_max(F.transform("notices", lambda x: x["dice"]))
+    names = F.array_sort(F.array_distinct(F.transform("notices", lambda x: x["license"])))
+    return found.select("doc_id", "n_lines", F.size("notices").cast("long").alias("n_notices"),
+                        F.concat_ws(",", names).alias("licenses"), best.alias("best_dice"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the documents that aren't held out."""
+    docs = table(spark, folder, "documents")
+    network = language_id.learn(docs.filter(~_held_out(4, 2)))
+    found = language_id.identify(docs.select("doc_id", "text"), network).select("row.doc_id", "found.*")
+    return found.select("doc_id", _held_out(4, 2).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of every page without the lines that its site repeats."""
+    found = line_dedup.drop_boilerplate(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("row.page_id", F.size("found.lines").cast("long").alias("n_kept"),
+                        F.col("found.dropped").alias("n_dropped"), F.concat_ws("\n", "found.lines").alias("text"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of similar documents that it belongs to."""
+    return jaccard_join.similar_documents(table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of strict matches, their digest, and all spans."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.learn(docs)).select("row.doc_id", "found.*")
+    written = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(written("base"), 256).alias("base_sha256"),
+                        written("spans").alias("spans"))
