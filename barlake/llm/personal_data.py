@@ -118,14 +118,17 @@ def estimate(patterns: dict[str, int], rounds: int = 50) -> dict[str, float]:
     names, times = list(patterns), np.array(list(patterns.values()), float)
     vote = np.array([[{"+": 1, "-": -1, "0": 0}[v] for v in name[1:]] for name in names])
     true = 1 / (1 + np.exp(2.0 - 2.0 * vote.sum(1)))
+    open_ = times * (vote[:, 0] == 0)  # how many are true at all shows among those that no strict pattern settles
     for _ in range(rounds):
-        odds = np.log((times @ true + 1) / (times @ (1 - true) + 1)) * np.ones(len(names))
+        odds = np.log((open_ @ true + 1) / (open_ @ (1 - true) + 1)) * np.ones(len(names))
         for j in range(vote.shape[1]):
+            voted = vote[:, j] != 0  # to abstain says nothing
             for v in (-1, 1):
                 here = vote[:, j] == v
                 # A labeler is taken to be right more often than not, which settles which side is which.
-                right, wrong = times[here] @ true[here] + 2 * (v > 0) + 1, times[here] @ (1 - true[here]) + 2 * (v < 0) + 1
-                odds[here] += np.log(right / (times @ true + 4)) - np.log(wrong / (times @ (1 - true) + 4))
+                for sign, p in ((1, true), (-1, 1 - true)):
+                    share = (times[here] @ p[here] + (2 if v == sign else 1)) / (times[voted] @ p[voted] + 3)
+                    odds[here] += sign * np.log(share)
         true = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     x = np.concatenate([np.ones((len(names), 1)), vote > 0, vote < 0], 1).astype(float)
     weights = np.zeros(x.shape[1])
