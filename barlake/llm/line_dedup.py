@@ -35,14 +35,15 @@ def page_lines(page: str | None) -> list[str]:
 
 
 def drop_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
-    """``row`` with ``found.lines`` that stay and ``found.dropped``, the number that go, for each of ``pages`` (url, html).
+    """``row`` without its html, ``found.lines`` that stay, and ``found.dropped``, the number that go, for each of ``pages`` (url, html).
 
     A line goes if more than ``ratio`` of its host's pages hold it, and at least
     ``least_pages``.  A page without a valid address has no host and keeps its
     lines; a page without text has none; repeated rows count as pages.
     """
     found = annotate(pages, lambda texts: {"lines": [page_lines(t) for t in texts.to_pylist()]}, "lines array<string>", "html")
-    own = materialize(found.select("row", "found.lines", F.lower(F.try_parse_url("row.url", F.lit("HOST"))).alias("host")))
+    row = F.col("row").dropFields("html")  # its lines take its place
+    own = materialize(found.select(row.alias("row"), "found.lines", F.lower(F.try_parse_url("row.url", F.lit("HOST"))).alias("host")))
     line = F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))).alias("line")
     held = own.filter("host is not null").select("host", line).groupBy("host", "line").agg(F.count("*").alias("n"))
     total = own.groupBy("host").agg(F.count("*").alias("pages"))
