@@ -191,11 +191,19 @@ def replay_days(lake: Lake, raw: DataFrame, first: date, last: date) -> DaysResu
 
 
 def rebuild(lake: Lake, raw: DataFrame, stored: DataFrame) -> DaysResult:
-    """Bronze, silver and gold from all of raw and stored history."""
-    seed(lake, stored)
-    result = process_days(lake, current_raw(raw), fail_fast=False)
-    refresh_gold(lake)
-    return DaysResult(gold_of(lake, None), result.failed, result.records)
+    """Bronze, silver and gold from all of raw and stored history, each written once.
+
+    What earlier runs left in the years and days written now is replaced.
+    """
+    batches, failed = day_batches(current_raw(raw))
+    failures = [(r["folder_date"], f"{r['reason']} in {r['file_key']}") for r in failed.orderBy("folder_date").collect()]
+    batches = materialize(batches)
+    lake.replace_bronze(batches)
+    new = first_landing_per_bar(batches).join(stored.select("ticker", "date"), ["ticker", "date"], "left_anti")
+    silver = materialize(stored.select(*BAR_COLUMNS).unionByName(new.select(*BAR_COLUMNS)))
+    lake.replace_silver_years(silver)
+    lake.replace_gold_years(gold_metrics(silver))
+    return DaysResult(gold_of(lake, None), failures, batches.count())
 
 
 # -- extraction ----------------------------------------------------------------
@@ -224,19 +232,20 @@ def ingest_day(lake: Lake, tickers: DataFrame, provider: DataFrame, target: date
                version: str = DEFAULT_VERSION) -> IngestResult:
     """Extract the target day for the universe and land the ok bars as raw.
 
-    Error rows are kept apart under ``extract_errors``; a run with no ok bar
-    writes nothing.
+    Landed bars replace stored ones of the same key.  The day's outcome of
+    every ticker, errors included, is kept under ``extracts`` and the run's
+    report under ``ingest_runs``, in place of those of an earlier run for the
+    day; a run with no ok bar writes nothing.
     """
     extracted = materialize(extract_day(tickers, provider, target, clock or default_clock(target), source,
                                         version))
     ok = extracted.filter(F.col("status") == "ok")
     written = ok.count()
     if written:
-        lake.land_raw(as_raw_records(ok))
-        errors = extracted.filter(F.col("status") == "error")
-        (errors.withColumn("target_date", F.lit(target)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("target_date")
-         .parquet(lake.layer("extract_errors")))
+        lake.land_raw(as_raw_records(ok), replace=True)
+        for rows, layer in ((extracted, "extracts"), (ingest_summary(target, extracted), "ingest_runs")):
+            (rows.withColumn("target_date", F.lit(target)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("target_date").parquet(lake.layer(layer)))
     return IngestResult(extracted, ingest_summary(target, extracted), written)
 
 

@@ -114,6 +114,11 @@ def transform_day(spark: SparkSession, folder: str, day: date | None = None) ->
     return lake_jobs.transform_day(lake, raw, day).gold
 
 
+def transform_latest_day(spark: SparkSession, folder: str) -> DataFrame:
+    """``transform_day`` for the latest day that holds raw records."""
+    return transform_day(spark, folder, inputs.latest_raw_day(spark, folder))
+
+
 def replay_days(spark: SparkSession, folder: str, first: date | None = None,
                 last: date | None = None) -> DataFrame:
     """Gold of the tickers touched by any accepted day of [first, last]."""
@@ -158,11 +163,12 @@ def daily_run(spark: SparkSession, folder: str, target: date | None = None, cloc
     return lake_jobs.transform_landed(lake, _raw(spark, folder), ingest).gold
 
 
-def export_extract_json(spark: SparkSession, folder: str, target: date | None = None,
+def export_extract_json(spark: SparkSession, folder: str, target: date | None = None, clock: datetime | None = None,
+                        source: str = DEFAULT_SOURCE, version: str = DEFAULT_VERSION,
                         out: str | None = None) -> DataFrame:
     """One extraction run's ok records as a JSON snapshot under ``extract_YYYYMMDD``."""
-    tickers, provider, target, clock = _ingest_args(spark, folder, target, None)
-    extracted = extract_day(tickers, provider, target, clock)
+    tickers, provider, target, clock = _ingest_args(spark, folder, target, clock)
+    extracted = extract_day(tickers, provider, target, clock, source, version)
     folder = f"{out or work_folder(spark, 'snapshots')}/extract_{target:%Y%m%d}"
     ok = extracted.filter(F.col("status") == "ok").select(*BAR_COLUMNS)
     ok.write.mode("errorifexists").option("timestampFormat", INSTANT_FORMAT).json(new_version(folder))
@@ -238,10 +244,14 @@ def sink_csv_gz(spark: SparkSession, folder: str, out: str | None = None) -> Dat
 # -- catalog ------------------------------------------------------------------
 
 def register_gold(lake: Lake, name: str = GOLD_TABLE) -> DataFrame:
-    """Expose the lake's gold layer as the session table ``name`` (15 typed columns)."""
-    gold = lake.gold().select(*GOLD_COLUMNS)
-    gold.createOrReplaceTempView(name)
-    return gold.sparkSession.table(name)
+    """Define ``name`` once over the lake's gold layer, as a catalog view of its 15 typed columns.
+
+    The view names the layer's folder, not its files, so every query reads what
+    the latest run has stored.
+    """
+    columns = ", ".join(GOLD_COLUMNS)
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{lake.layer('gold')}`")
+    return lake.spark.table(name)
 
 
 def register_gold_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,6 +259,14 @@ def register_gold_table(spark: SparkSession, folder: str) -> DataFrame:
     return register_gold(lake)
 
 
+def lasting_gold_table(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """The gold table, defined before a day's run and read by its name after it."""
+    lake = _seeded(spark, folder, "lasting-catalog")
+    register_gold(lake)
+    lake_jobs.transform_day(lake, _raw(spark, folder), _day(spark, folder, day))
+    return spark.table(GOLD_TABLE)
+
+
 def export_query_result(spark: SparkSession, folder: str, sql: str = PRICES_AND_METRICS_TEXT,
                         out: str | None = None) -> DataFrame:
     """Run ``sql`` over the gold table and store the result as CSV files with a header."""

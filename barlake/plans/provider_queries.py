@@ -219,15 +219,17 @@ def extract_batch(spark: SparkSession, folder: str, run: date | None = None,
 def extracted_day(spark: SparkSession, folder: str, target: date | None = None,
                   clock: datetime | None = None, source: str = extract.DEFAULT_SOURCE,
                   version: str = extract.DEFAULT_VERSION) -> tuple[date, DataFrame]:
-    """One target day's extraction for the universe (default: the latest bar day)."""
+    """One target day's extraction for the universe (default: the run date)."""
     run = run_date(spark, folder)
-    target = target or run - timedelta(days=1)
+    target = target or run
     provider, tickers = _inputs(spark, folder)
     return target, extract.extract_day(tickers, provider, target, clock or extract.default_clock(run),
                                        source, version)
 
 
-def ingest_summary(spark: SparkSession, folder: str, target: date | None = None) -> DataFrame:
-    target, rows = extracted_day(spark, folder, target)
+def ingest_summary(spark: SparkSession, folder: str, target: date | None = None, clock: datetime | None = None,
+                   source: str = extract.DEFAULT_SOURCE, version: str = extract.DEFAULT_VERSION) -> DataFrame:
+    """Counts and raw keys of one target day's extraction."""
+    target, rows = extracted_day(spark, folder, target, clock, source, version)
     return summarize_ingest(target, rows)
 

@@ -73,10 +73,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
     A reliable ``checkpoint`` would compute the plan twice (once to count,
     once to save); a written table is computed once, read column by column,
-    and survives the loss of any executor.
+    and survives the loss of any executor.  The file system removes the table
+    when the application ends.
     """
     spark = df.sparkSession
     path = work_folder(spark, "stage")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -111,7 +114,8 @@ class Lake:
         return rows.filter(is_data_file(F.col("file_key"))).select(*RAW_SCHEMA.fieldNames())
 
     def bronze(self) -> DataFrame:
-        return self._read("bronze", BRONZE_LAYER_SCHEMA, "parquet", "*.parquet")
+        # A day whose records all fail typing holds one row without a ticker.
+        return self._read("bronze", BRONZE_LAYER_SCHEMA, "parquet", "*.parquet").filter("ticker is not null")
 
     def silver(self) -> DataFrame:
         return self._read("silver", SILVER_LAYER_SCHEMA, "parquet", "*.parquet").select(*BAR_COLUMNS)
@@ -130,27 +134,28 @@ class Lake:
 
     # -- writing --------------------------------------------------------
 
-    def _laid_out(self, df: DataFrame, parts: list[str], sort: list[str], spread_by: str | None = None) -> DataFrame:
-        """Rows grouped for a partitioned write: one task per partition value.
+    def _laid_out(self, df: DataFrame, parts: list[str], sort: list[str]) -> DataFrame:
+        """Rows grouped for a partitioned write.
 
-        The explicit task count keeps adaptive execution from coalescing a
-        small write into a single task.  Layers whose partitions are bounded
-        by the universe (a day of bronze, a year of silver) need no more; raw
-        days are unbounded, so ``spread_by`` spreads each over several tasks.
+        A year is large, so the size of the data decides how many tasks write
+        it: rebalancing splits a large one and joins small ones.  A day is
+        small, and there are thousands; an explicit task count keeps adaptive
+        execution from writing all of them in one task.
         """
+        if parts == ["year"]:
+            return df.hint("rebalance", *parts).sortWithinPartitions(*parts, *sort)
         n = self.spark.sparkContext.defaultParallelism
-        keys = [F.col(p) for p in parts]
-        spread = max(1, n // 64)
-        if spread_by is not None and spread > 1:
-            keys.append(F.pmod(F.xxhash64(spread_by), F.lit(spread)))
-        return df.repartition(n, *keys).sortWithinPartitions(*parts, *sort)
+        return df.repartition(n, *parts).sortWithinPartitions(*parts, *sort)
 
     def _replace(self, df: DataFrame, name: str, parts: list[str], fmt: str = "parquet") -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).format(fmt).save(self.layer(name)))
 
-    def land_raw(self, records: DataFrame) -> DataFrame:
-        """Land raw records; the latest write of a key replaces earlier ones.
+    def land_raw(self, records: DataFrame, replace: bool = False) -> DataFrame:
+        """Land raw records; the latest landing of a key replaces earlier ones.
+
+        With ``replace``, the records given replace stored ones of the same key
+        whatever their times are.
 
         Only the days the records touch are rewritten: their stored records
         are merged with the new ones, the latest landing per key kept, and
@@ -159,9 +164,11 @@ class Lake:
         fresh = records.select(*RAW_SCHEMA.fieldNames()).withColumns(day_parts_of_key())
         days = partition_values(fresh.select(*DAY_PARTS))
         stored = self.raw().filter(in_partitions(DAY_PARTS, days))
+        if replace:
+            stored = stored.join(fresh.select("file_key").distinct(), "file_key", "left_anti")
         merged = current_raw(stored.unionByName(fresh)).select(*RAW_LAYER_SCHEMA.fieldNames())
         merged = materialize(merged)
-        self._replace(self._laid_out(merged, DAY_PARTS, ["file_key"], spread_by="file_key"), "raw", DAY_PARTS,
+        self._replace(self._laid_out(merged, DAY_PARTS, ["file_key"]), "raw", DAY_PARTS,
                       "json")
         return fresh.select("file_key").distinct()
 
@@ -172,7 +179,7 @@ class Lake:
 
     def quarantine_records(self, rejected: DataFrame) -> None:
         rows = rejected.select(*RAW_SCHEMA.fieldNames(), "reason").withColumns(day_parts_of_key())
-        self._replace(self._laid_out(rows, DAY_PARTS, ["file_key"], spread_by="file_key"), "quarantine",
+        self._replace(self._laid_out(rows, DAY_PARTS, ["file_key"]), "quarantine",
                       DAY_PARTS, "json")
 
     def append_silver(self, rows: DataFrame) -> None:
@@ -197,7 +204,7 @@ class Lake:
         """
         rows = (records.select(*RAW_SCHEMA.fieldNames()).withColumns(day_parts_of_key())
                 .withColumn("batch", F.lit(batch_id).cast("long")))
-        self._replace(self._laid_out(rows, MONTH_PARTS, ["file_key"], spread_by="file_key"), "landings",
+        self._replace(self._laid_out(rows, MONTH_PARTS, ["file_key"]), "landings",
                       MONTH_PARTS + ["batch"])
 
     def replace_gold_years(self, rows: DataFrame) -> None:
@@ -218,11 +225,12 @@ def new_version(path: str) -> str:
 
 
 def latest_version(spark: SparkSession, path: str) -> str:
-    """The newest version folder under ``path`` (the files a reader should see)."""
+    """The newest version folder under ``path`` whose write has ended."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()
+             and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
     versions = sorted(n for n in names if n.startswith("version="))
     if not versions:
         raise FileNotFoundError(f"no version written under {path}")
@@ -234,13 +242,14 @@ def write_csv_gz(df: DataFrame, path: str) -> str:
 
     Each write goes to a new version folder under ``path`` and earlier
     versions are left in place, so nothing under the caller's folder is
-    deleted.  NULL is written as an empty field (an empty string is written
-    as ``""`` but, like NULL, reads back as NULL); fields with commas, quotes
+    deleted.  NULL is written as an empty field and an empty string as ``""``;
+    white space around text is kept.  Fields with commas, quotes
     or line breaks are quoted and quotes doubled, as common CSV readers
     expect.  Returns the version folder written.
     """
     target = new_version(path)
     (df.write.mode("errorifexists").option("header", True).option("compression", "gzip").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(target))
     return target
 
@@ -248,5 +257,5 @@ def write_csv_gz(df: DataFrame, path: str) -> str:
 def read_csv_gz(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The latest version written under ``path`` by ``write_csv_gz``."""
     return (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
-            .option("pathGlobFilter", "*.csv.gz")
+            .option("pathGlobFilter", "*.csv.gz").option("nullValue", "\u0000").option("emptyValue", "")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(latest_version(spark, path)))

@@ -63,8 +63,10 @@ def apply_landings(lake: Lake, records: DataFrame, batch_id: int) -> None:
     bronze = materialize(bronze)
     starts = materialize(old_bronze.unionByName(bronze.select("ticker", "date"))
                          .groupBy("ticker").agg(F.min("date").alias("_start")))
-    if not bronze.isEmpty():
-        lake.replace_bronze(bronze)
+    # A day that has no good record left gets a row without a ticker, which replaces its earlier bars.
+    empty = typed.groupBy("folder_date").agg(F.max("ok").alias("any"), F.min("file_key").alias("file_key")).filter("not any")
+    nothing = [F.lit(None).cast(bronze.schema[c].dataType).alias(c) for c in BAR_COLUMNS]
+    lake.replace_bronze(bronze.select(*BAR_COLUMNS, "file_key").unionByName(empty.select(*nothing, "file_key")))
 
     years = [r[0] for r in old_bronze.unionByName(bronze.select("ticker", "date"))
              .select(F.year("date")).distinct().collect()]

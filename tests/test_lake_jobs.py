@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators.indicators import gold_metrics
-from barlake.plans import lake_jobs
+from barlake.plans import lake_jobs, lake_queries
 from barlake.schemas import BAR_SCHEMA, GOLD_COLUMNS, RAW_SCHEMA
 from barlake.sources.lake import Lake
 
@@ -115,3 +115,23 @@ def test_rebuild_equals_full_recompute(spark, scratch):
     assert _rows(result.gold) == _rows(gold_metrics(lake.silver()))
     assert lake.silver().count() == 37
     assert "0815" in {r.ticker for r in result.gold.collect()}
+
+
+def test_second_rebuild_takes_corrections_up(spark, scratch):
+    lake = Lake(spark, f"{scratch}/lake")
+    stored = _history(spark, "AAA", 35)
+    raw = [_raw("AAA", DAY0, 50.0), _raw("BBB", DAY0, 5.0)]
+    lake_jobs.rebuild(lake, spark.createDataFrame(raw, RAW_SCHEMA), stored)
+    again = [_raw("AAA", DAY0, 77.0, landed="2024-03-09T21:00:00Z")]  # BBB's bar is gone
+    lake_jobs.rebuild(lake, spark.createDataFrame(again, RAW_SCHEMA), stored)
+    assert _rows(lake.gold()) == _rows(gold_metrics(lake.silver()))
+    assert [r.close for r in lake.gold().filter(F.col("date") == DAY0).collect()] == [77.0]
+
+
+def test_gold_table_shows_later_runs(spark, scratch):
+    lake = _lake(spark, scratch, _history(spark, "AAA", 35))
+    lake_queries.register_gold(lake, "gold_for_test")
+    before = spark.table("gold_for_test").count()
+    lake_jobs.transform_day(lake, spark.createDataFrame([_raw("AAA", DAY0, 50.0)], RAW_SCHEMA), DAY0)
+    assert spark.table("gold_for_test").columns == GOLD_COLUMNS
+    assert spark.sql("SELECT * FROM gold_for_test").count() == before + 1

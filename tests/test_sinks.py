@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import os
 
 import duckdb
 
 from barlake.schemas import BAR_SCHEMA, RAW_SCHEMA
 from barlake.sources.lake import Lake, latest_version, read_csv_gz, write_csv_gz
 
-ODD_TEXT = ['a,b', 'say "hi"', 'Zürich Ærø', '', None, 'line\nbreak']
+ODD_TEXT = ['a,b', ' say "hi"  ', 'Zürich Ærø', '', None, 'line\nbreak']
 
 
 def _bars(spark):
@@ -26,8 +27,7 @@ def test_csv_gz_round_trips_and_replaces(spark, scratch):
     write_csv_gz(bars.limit(2), path)
     write_csv_gz(bars, path)
     back = read_csv_gz(spark, path, BAR_SCHEMA)
-    # An empty field reads back as NULL, so an empty string comes back NULL too.
-    want = [r.asDict() | {"source": r.source or None} for r in bars.collect()]
+    want = [r.asDict() for r in bars.collect()]
     assert sorted([r.asDict() for r in back.collect()], key=lambda d: d["ticker"]) == sorted(
         want, key=lambda d: d["ticker"])
     latest = latest_version(spark, path)
@@ -39,6 +39,13 @@ def test_csv_gz_round_trips_and_replaces(spark, scratch):
         [(r.ticker, r.source if r.source != "" else None) for r in bars.collect()], key=lambda r: r[0])
 
 
+def test_an_unfinished_write_hides_nothing(spark, scratch):
+    path = f"{scratch}/csv"
+    write_csv_gz(_bars(spark), path)
+    os.makedirs(f"{path}/version=99999999999999-unfinished")
+    assert read_csv_gz(spark, path, BAR_SCHEMA).count() == 6
+
+
 def test_raw_landing_keeps_text_and_latest_write(spark, scratch):
     lake = Lake(spark, f"{scratch}/lake")
     key = "raw/stocks/year=2024/month=01/day=02/0815.json"

@@ -69,3 +69,20 @@ def test_raw_stream_matches_batch_and_late_bar_updates_gold(spark, scratch):
     assert lake.quarantine().count() == 1
     gold = sorted(tuple(r) for r in lake.gold().select(*GOLD_COLUMNS).collect())
     assert gold == sorted(tuple(r) for r in gold_metrics(silver).select(*GOLD_COLUMNS).collect())
+
+
+def test_result_does_not_depend_on_batches(spark, scratch):
+    day = [dt.date(2024, 3, 1) + dt.timedelta(days=i) for i in range(3)]
+    rows = [_raw("AAA", day[0], 40.0), _raw("AAA", day[1], 41.0), _raw("BBB", day[1], 9.0),
+            # The day's only record is replaced by one that doesn't type.
+            _raw("AAA", day[0], 45.0, landed="2024-03-06T00:00:00Z", volume=None), _raw("AAA", day[2], 43.0)]
+    results = []
+    for name, cuts in (("one", [rows]), ("many", [rows[:3], rows[3:4], rows[4:]])):
+        lake = Lake(spark, f"{scratch}/{name}")
+        start_lake(lake, _history(spark, "AAA", 35))
+        for chunk in cuts:
+            spark.createDataFrame(chunk, RAW_SCHEMA).write.mode("append").parquet(f"{scratch}/{name}-landing")
+            _run(start_raw_stream(spark, lake, f"{scratch}/{name}-landing", f"{scratch}/{name}-checkpoint"))
+        results.append([sorted(map(str, df.collect())) for df in (lake.silver(), lake.gold().select(*GOLD_COLUMNS))])
+    assert results[0] == results[1]
+    assert len(results[0][0]) == len(results[0][1]) == 38
