@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.arrow_text import ALPHANUMERIC, Words, annotate, slices, split_words
+from barlake.sources.lake import materialize
 
 #: Labelled texts of each class to learn from at most, taken by a checksum of their ids.
 SAMPLE_TEXTS = 4_000
@@ -30,15 +31,20 @@ DISCOUNT = 1
 CHANCE = 3.0
 #: Different words before a word, up to which it counts as rare.
 RARE = 3
+#: The columns of pair counts.
+CLASSES = ("toxic", "ordinary")
 #: The word before a text's first.
 OPENING = np.uint64(0)
 
 
-def discounted(n: np.ndarray, group: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each count's discounted share of its group, and what each group leaves to a shorter context."""
-    total = np.bincount(group, n, groups)
-    left = np.where(total > 0, DISCOUNT * np.bincount(group[n > 0], minlength=groups) / np.maximum(total, 1), 1)
-    return np.maximum(n - DISCOUNT, 0) / np.maximum(total, 1)[group], left
+def discounted(n: np.ndarray, total: np.ndarray | int) -> np.ndarray:
+    """The discounted shares of counts in their contexts' totals."""
+    return np.maximum(n - DISCOUNT, 0) / np.maximum(total, 1)
+
+
+def left_over(kinds: np.ndarray | int, total: np.ndarray | int) -> np.ndarray:
+    """What contexts with so many different words leave to a shorter context."""
+    return np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
 
 
 def word_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +59,7 @@ def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def pair_counts(labelled: DataFrame) -> DataFrame:
-    """(toxic, before, word, n) over the texts of ``labelled``."""
+    """(before, word, toxic, ordinary): how often each pair of words occurs in the texts of either class."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,30 +74,54 @@ def pair_counts(labelled: DataFrame) -> DataFrame:
                     ["toxic", "before", "word", "n"])
 
     pairs = labelled.select("text", "toxic").mapInArrow(count, "toxic long, before long, word long, n long")
-    return pairs.groupBy("toxic", "before", "word").agg(F.sum("n").alias("n"))
+    return pairs.groupBy("before", "word").agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"),
+                                               F.sum(F.col("n") * (1 - F.col("toxic"))).alias("ordinary"))
+
+
+def columns(df: DataFrame) -> dict[str, np.ndarray]:
+    got = df.toArrow()
+    return {name: got.column(name).to_numpy() for name in got.column_names}
 
 
 class Evidence:
     """log P(word | before, toxic) - log P(word | before, ordinary) for any two words."""
 
-    def __init__(self, toxic: np.ndarray, before: np.ndarray, word: np.ndarray, n: np.ndarray):
-        self.words = np.unique(np.concatenate([before, word]))
+    def __init__(self, pairs: DataFrame):
+        """Learn from ``pairs`` (before, word, toxic, ordinary).
+
+        A pair seen once has only what its context leaves over, like one never
+        seen, so it counts in the totals of its words but is not held itself.
+        """
+        kinds = [F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in CLASSES]
+        after = columns(pairs.groupBy("before").agg(*(F.sum(c).alias(c) for c in CLASSES), *kinds, F.count("*").alias("kinds")))
+        own = columns(pairs.groupBy("word").agg(*kinds))
+        held = columns(pairs.filter(F.col("toxic") + F.col("ordinary") > DISCOUNT))
+        hashes = lambda table, name: table[name].view(np.uint64)
+        self.words = np.unique(np.concatenate([hashes(after, "before"), hashes(own, "word")]))
+
+        def per_word(table: dict[str, np.ndarray], key: str, name: str) -> np.ndarray:
+            out = np.zeros(len(self.words), np.int64)
+            out[np.searchsorted(self.words, hashes(table, key))] = table[name]
+            return out
+
+        order = np.argsort(pair_keys(hashes(held, "before"), hashes(held, "word")))
+        before, word = (hashes(held, name)[order] for name in ("before", "word"))
+        self.keys = pair_keys(before, word)
         v, w = np.searchsorted(self.words, before), np.searchsorted(self.words, word)
-        size = len(self.words)
-        self.keys, first, where = np.unique(pair_keys(before, word), return_index=True, return_inverse=True)
-        v_, w_ = v[first], w[first]
+        follows = {c: per_word(own, "word", f"{c}_kinds") for c in CLASSES}
         # What a class has not seen is expected to be rare, so a frequent word of the other class gets no more.
-        shared = np.minimum(np.bincount(w, minlength=size), RARE) + 1.0
+        shared = np.minimum(sum(follows.values()), RARE) + 1.0
         shared /= shared.sum()
-        seen, escape = discounted(np.bincount(where, n, len(self.keys)), v_, size)
+        totals = {c: per_word(after, "before", c) for c in CLASSES}
+        both = sum(totals.values())
+        seen = discounted((held["toxic"] + held["ordinary"])[order], both[v])
+        escape = left_over(per_word(after, "before", "kinds"), both)
         pair, alone, left = [], [], []
-        for own in (toxic == 1, toxic == 0):
-            kinds = np.bincount(w[own], minlength=size)
-            some, rest = discounted(kinds, np.zeros(size, np.int64), 1)
-            alone.append(some + rest * shared)
-            own_seen, own_escape = discounted(np.bincount(where[own], n[own], len(self.keys)), v_, size)
-            left.append(own_escape)
-            pair.append(own_seen + own_escape[v_] * (seen + escape[v_] * alone[-1][w_]))
+        for c in CLASSES:
+            total = follows[c].sum()
+            alone.append(discounted(follows[c], total) + left_over(np.count_nonzero(follows[c]), total) * shared)
+            left.append(left_over(per_word(after, "before", f"{c}_kinds"), totals[c]))
+            pair.append(discounted(held[c][order], totals[c][v]) + left[-1][v] * (seen + escape[v] * alone[-1][w]))
         self.pair, self.word, self.escape = (np.log(a) - np.log(b) for a, b in (pair, alone, left))
 
     @staticmethod
@@ -146,9 +176,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS)
         picked = own if picked is None else picked.union(own)
     # At most 2 * sample_texts ids.
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").withColumn("part", order % CURVE_SHARE)
-    got = pair_counts(sample.filter("part <> 0")).toArrow()
-    column = lambda name: got.column(name).to_numpy()
-    evidence = Evidence(column("toxic"), column("before").view(np.uint64), column("word").view(np.uint64), column("n"))
+    evidence = Evidence(materialize(pair_counts(sample.filter("part <> 0"))))
     shared = docs.sparkSession.sparkContext.broadcast(evidence)
     fit = annotate(sample.filter("part = 0"), lambda texts: dict(zip(("mean", "length"), shared.value.of(texts).T)),
                    "mean double, length double").select("row.toxic", "found.*").toArrow()
