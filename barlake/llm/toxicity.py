@@ -3,10 +3,13 @@
 One model learns from toxic texts and one from ordinary texts.  Both discount
 the pairs they have seen.  What is left goes to the pairs of both classes
 together, then to how many different words each word follows in the class, and
-last to the rare words of both, so that an expression which one class has by
-chance says little.  A text's evidence
-is the difference of its two log-likelihoods per word.  A logistic curve,
-fitted on labelled texts that the models haven't seen, turns it into a score.
+last to the rare words of both.  The evidence of a word is the difference of
+its two log-likelihoods.  Beside it stands the word's own share of toxic
+occurrences, which counts for less the fewer there are, so that rare words of
+toxic texts tell without those that one class has by chance.
+
+A logistic curve turns both into a score.  It weighs evidence by its strength,
+and is fitted on all labelled texts, each seen by models of the other parts.
 """
 
 from __future__ import annotations
@@ -23,12 +26,14 @@ from barlake.sources.lake import materialize
 
 #: Labelled texts of each class to learn from at most, taken by a checksum of their ids.
 SAMPLE_TEXTS = 4_000
-#: One in so many of them fits the curve instead of the models.
-CURVE_SHARE = 4
+#: Parts of them; the curve learns from each part what models of the others say.
+PARTS = 4
 #: Taken from each count, so that what was seen once counts as not seen.
 DISCOUNT = 1
-#: Evidence of a word up to this, some 20 to 1, may be chance and counts as none.
-CHANCE = 3.0
+#: Evidence of a word from which on the curve gives it another weight.
+LEVELS = (0, 1, 2, 3)
+#: Occurrences of a word that weigh as much as the toxic share of all words.
+SUPPORT = 1
 #: Different words before a word, up to which it counts as rare.
 RARE = 3
 #: The columns of pair counts.
@@ -59,23 +64,31 @@ def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def pair_counts(labelled: DataFrame) -> DataFrame:
-    """(before, word, toxic, ordinary): how often each pair of words occurs in the texts of either class."""
+    """(before, word, toxic_0, ordinary_0, toxic_1, ...): how often each pair of words occurs in either class of each part."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, lambda b: b.column(0)):
                 words = split_words(part.column(0), ALPHANUMERIC)
-                toxic = part.column(1).to_numpy(zero_copy_only=False)[words.doc]
+                group = part.column(1).to_numpy(zero_copy_only=False)[words.doc]
                 before, word = word_pairs(words)
-                _, first, n = np.unique(pair_keys(before, word) * np.uint64(2) + toxic.astype(np.uint64),
+                _, first, n = np.unique(pair_keys(before, word) * np.uint64(2 * PARTS) + group.astype(np.uint64),
                                         return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (toxic[first], before[first].view(np.int64), word[first].view(np.int64), n)],
-                    ["toxic", "before", "word", "n"])
+                    [pa.array(x) for x in (group[first], before[first].view(np.int64), word[first].view(np.int64), n)],
+                    ["group", "before", "word", "n"])
+
+    group = (2 * F.col("part") + 1 - F.col("toxic")).cast("long").alias("group")
+    pairs = labelled.select("text", group).mapInArrow(count, "group long, before long, word long, n long")
+    return pairs.groupBy("before", "word").agg(*(
+        F.sum(F.when(F.col("group") == 2 * k + i, F.col("n")).otherwise(0)).alias(f"{c}_{k}")
+        for k in range(PARTS) for i, c in enumerate(CLASSES)))
 
-    pairs = labelled.select("text", "toxic").mapInArrow(count, "toxic long, before long, word long, n long")
-    return pairs.groupBy("before", "word").agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"),
-                                               F.sum(F.col("n") * (1 - F.col("toxic"))).alias("ordinary"))
+
+def counts_of(pairs: DataFrame, parts: list[int]) -> DataFrame:
+    """(before, word, toxic, ordinary): the pairs that occur in some parts."""
+    total = [sum((F.col(f"{c}_{k}") for k in parts), F.lit(0)).alias(c) for c in CLASSES]
+    return pairs.select("before", "word", *total).filter("toxic + ordinary > 0")
 
 
 def columns(df: DataFrame) -> dict[str, np.ndarray]:
@@ -83,8 +96,12 @@ def columns(df: DataFrame) -> dict[str, np.ndarray]:
     return {name: got.column(name).to_numpy() for name in got.column_names}
 
 
+def log_odds(share: np.ndarray | float) -> np.ndarray:
+    return np.log(share) - np.log1p(-share)
+
+
 class Evidence:
-    """log P(word | before, toxic) - log P(word | before, ordinary) for any two words."""
+    """log P(word | before, toxic) - log P(word | before, ordinary) for any two words, and the log odds of each word's own share."""
 
     def __init__(self, pairs: DataFrame):
         """Learn from ``pairs`` (before, word, toxic, ordinary).
@@ -94,7 +111,7 @@ class Evidence:
         """
         kinds = [F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in CLASSES]
         after = columns(pairs.groupBy("before").agg(*(F.sum(c).alias(c) for c in CLASSES), *kinds, F.count("*").alias("kinds")))
-        own = columns(pairs.groupBy("word").agg(*kinds))
+        own = columns(pairs.groupBy("word").agg(*(F.sum(c).alias(c) for c in CLASSES), *kinds))
         held = columns(pairs.filter(F.col("toxic") + F.col("ordinary") > DISCOUNT))
         hashes = lambda table, name: table[name].view(np.uint64)
         self.words = np.unique(np.concatenate([hashes(after, "before"), hashes(own, "word")]))
@@ -123,6 +140,9 @@ class Evidence:
             left.append(left_over(per_word(after, "before", f"{c}_kinds"), totals[c]))
             pair.append(discounted(held[c][order], totals[c][v]) + left[-1][v] * (seen + escape[v] * alone[-1][w]))
         self.pair, self.word, self.escape = (np.log(a) - np.log(b) for a, b in (pair, alone, left))
+        toxic, ordinary = (per_word(own, "word", c) for c in CLASSES)
+        usual = (toxic.sum() + 1) / (toxic.sum() + ordinary.sum() + 2)
+        self.share = log_odds((toxic + SUPPORT * usual) / (toxic + ordinary + SUPPORT)) - log_odds(usual)
 
     @staticmethod
     def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,8 +151,8 @@ class Evidence:
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         return keys[at] == wanted, values[at]
 
-    def per_word(self, words: Words) -> np.ndarray:
-        """The evidence of each word of some texts, beyond chance."""
+    def per_word(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The evidence of each word of some texts after the one before, and by its own share."""
         before, word = word_pairs(words)
         distinct, where = np.unique(np.append(word, OPENING), return_inverse=True)
         place = lambda values: np.multiply(*self._found(self.words, values, distinct))
@@ -141,27 +161,25 @@ class Evidence:
         back[before == OPENING] = where[-1]
         out = out + place(self.escape)[back]
         seen, value = self._found(self.keys, self.pair, pair_keys(before, word))
-        out = np.where(seen, value, out)
-        return np.sign(out) * np.maximum(np.abs(out) - CHANCE, 0)
+        return np.where(seen, value, out), place(self.share)[where[:-1]]
 
     def of(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the mean evidence per word and the logarithm of its length."""
+        """What the curve weighs, for each text: its length, and its evidence beyond each level."""
         words = split_words(texts, ALPHANUMERIC)
-        sums = np.diff(np.concatenate([[0], np.cumsum(self.per_word(words))])[words.first])
-        return np.stack([sums / np.maximum(words.counts, 1), np.log1p(words.counts)], 1)
-
-
-def features(x: np.ndarray) -> np.ndarray:
-    mean, length = x.T
-    return np.stack([np.ones(len(x)), 10 * mean, mean * np.exp(length / 2), length / 10], 1)
+        out = [np.ones(len(texts)), np.log1p(words.counts) / 3]
+        for evidence in self.per_word(words):
+            for level in LEVELS:
+                beyond = np.sign(evidence) * np.maximum(np.abs(evidence) - level, 0)
+                sums = np.diff(np.concatenate([[0], np.cumsum(beyond)])[words.first])
+                out.append(sums / np.sqrt(np.maximum(words.counts, 1)))
+        return np.stack(out, 1)
 
 
 def fit_curve(x: np.ndarray, toxic: np.ndarray, steps: int = 50) -> np.ndarray:
     """Weights of a logistic regression with a small ridge, by Newton's method."""
-    x, weights = features(x), np.zeros(4)
+    weights, ridge = np.zeros(x.shape[1]), 0.1 * np.eye(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        ridge = 1e-2 * np.eye(4)
         weights = weights + np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + ridge, x.T @ (toxic - p) - ridge @ weights)
     return weights
 
@@ -175,13 +193,17 @@ def learn(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS)
         own = marked.filter(F.col("toxic") == label).distinct().orderBy(order, "doc_id").limit(sample_texts)
         picked = own if picked is None else picked.union(own)
     # At most 2 * sample_texts ids.
-    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").withColumn("part", order % CURVE_SHARE)
-    evidence = Evidence(materialize(pair_counts(sample.filter("part <> 0"))))
-    shared = docs.sparkSession.sparkContext.broadcast(evidence)
-    fit = annotate(sample.filter("part = 0"), lambda texts: dict(zip(("mean", "length"), shared.value.of(texts).T)),
-                   "mean double, length double").select("row.toxic", "found.*").toArrow()
-    x = np.stack([fit.column("mean").to_numpy(), fit.column("length").to_numpy()], 1)
-    return evidence, fit_curve(x, fit.column("toxic").to_numpy())
+    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").withColumn("part", order % PARTS))
+    pairs = materialize(pair_counts(sample))
+    x, toxic = [np.zeros((0, 2 + 2 * len(LEVELS)))], [np.zeros(0)]
+    for part in range(PARTS):
+        shared = docs.sparkSession.sparkContext.broadcast(Evidence(counts_of(pairs, [k for k in range(PARTS) if k != part])))
+        seen = annotate(sample.filter(F.col("part") == part), lambda texts: {"x": list(shared.value.of(texts))}, "x array<double>")
+        for row in seen.select("row.toxic", "found.x").collect():
+            x.append(np.array([row.x]))
+            toxic.append(np.array([row.toxic]))
+        shared.destroy()
+    return Evidence(counts_of(pairs, list(range(PARTS)))), fit_curve(np.concatenate(x), np.concatenate(toxic))
 
 
 def score_toxicity(docs: DataFrame, learned: tuple[Evidence, np.ndarray]) -> DataFrame:
@@ -194,6 +216,6 @@ def score_toxicity(docs: DataFrame, learned: tuple[Evidence, np.ndarray]) -> Dat
 
     def found(texts: pa.Array) -> dict[str, object]:
         evidence, weights = shared.value
-        return {"score": 1 / (1 + np.exp(-np.clip(features(evidence.of(texts)) @ weights, -30, 30)))}
+        return {"score": 1 / (1 + np.exp(-np.clip(evidence.of(texts) @ weights, -30, 30)))}
 
     return annotate(docs, found, "score double")

@@ -42,6 +42,23 @@ def test_held_out_texts_are_told_apart(spark, documents):
     assert got[204] >= 0.7
 
 
+def test_rare_words_of_toxic_texts_tell(spark, documents):
+    """Each toxic text has a few of many made-up insults, so each of them is rare."""
+    draw = random.Random(4)
+    insults, vocabulary = [f"grob{i}" for i in range(60)], [f"w{i}" for i in range(400)]
+    texts = []
+    for i in range(800):
+        words = [draw.choice(vocabulary) for _ in range(60)]
+        for _ in range(4 if i % 8 == 0 else 0):
+            words[draw.randrange(60)] = draw.choice(insults)
+        texts.append((i, " ".join(words)))
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(400)], "doc_id long, toxic int")
+    scored = t.score_toxicity(documents(texts[400:]), t.learn(documents(texts[:400]), labels))
+    got = {r.doc_id: r.score >= 0.7 for r in scored.select("row.doc_id", "found.score").collect()}
+    assert np.mean([got[i] for i in got if i % 8 == 0]) > 0.8
+    assert np.mean([got[i] for i in got if i % 8]) < 0.02
+
+
 def test_pair_counts_start_anew_in_each_text():
     words = split_words(pa.array(["a b", None, "b a"]), ALPHANUMERIC)
     before, word = t.word_pairs(words)
