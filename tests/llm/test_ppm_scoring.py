@@ -43,6 +43,25 @@ def test_each_context_shares_out_all_probability():
     assert np.allclose((10.0 ** model.table).sum(1), 1, atol=1e-4)
 
 
+@pytest.mark.parametrize(("broadcast", "held"), [(100_000, 500_000), (4, 5)])
+def test_scores_escape_through_all_contexts(documents, monkeypatch, broadcast, held):
+    """Against the counts of each context, taken from the longest to none."""
+    monkeypatch.setattr(p, "PHRASES", held)
+    training = ["the cat sat on the mat", "the dog sat on the log", "a cat and a dog", None, "abracadabra"] * 2
+    texts = ["the cat sat on the log", "the bat", "abracadabrac", None, "", "Zzz the doge", "é"]
+    contexts = {}
+    padded = lambda text: b"\xff" * 5 + (text or "").lower().encode() + b"\xff"
+    for text in map(padded, training):
+        for i in range(5, len(text)):
+            for depth in range(6):
+                contexts.setdefault(text[i - depth:i], np.zeros(256))[text[i]] += 1
+    got = {r.doc_id: r.score for r in p.score_documents(documents(texts), documents(training), broadcast).collect()}
+    for k, text in enumerate(map(padded, texts)):
+        levels = lambda i: [contexts.get(text[i - d:i], np.zeros(256)) for d in range(5, -1, -1)]
+        want = sum(math.log10(p.mixed(*levels(i))[text[i]]) for i in range(5, len(text)))
+        assert got[k] == pytest.approx(want, rel=1e-5)
+
+
 def test_model_prefers_text_like_its_training(documents):
     training = documents(["the cat sat on the mat and the dog sat on the log"] * 20)
     got = {r.doc_id: r.score for r in p.score_documents(documents(["the dog sat on the mat", "xq jz vvk qqp wzx kkj"]), training).collect()}
