@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import textwrap
 
 import pyarrow as pa
 import pytest
@@ -21,6 +22,18 @@ def test_notices_are_found_in_their_lines(documents):
     assert s.scan_licenses(documents([])).count() == 0
 
 
+def test_notices_are_found_across_and_within_lines(documents):
+    wrapped = lambda name: "\n".join(textwrap.wrap(s.TEXTS[name], 60))
+    prose = " ".join(f"word{i}" for i in range(400)) + "\n\n"
+    texts = [None, prose + wrapped("MIT") + "\n" + prose, prose + wrapped("BSD-3-Clause") + "\n" + prose,
+             prose + "It was released under\nthe MIT License in spring.\n" + prose,
+             "Copyright (c) 2020 Ada. All rights reserved.", "\n" + prose + wrapped("GPL-3.0") + "\n" + prose,
+             prose + "The rights of all were reserved, and the software is provided to any person."]
+    rows = s.scan_licenses(documents(texts, 1)).select("row.doc_id", "found.notices").collect()
+    assert {r.doc_id: [(n.line, n.license) for n in r.notices] for r in rows} == {
+        0: [], 1: [(2, "MIT")], 2: [(2, "BSD-3-Clause")], 3: [(2, "MIT")], 4: [(0, "All rights reserved")], 5: [(3, "GPL-3.0")], 6: []}
+
+
 @pytest.mark.parametrize("least", [0.5, 0.8, 1.0])
 def test_size_bounds_lose_nothing(least):
     names = sorted(s.TEMPLATES)
