@@ -15,8 +15,11 @@ from barlake.sources.tables import table
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language; those without any letter go."""
-    found = language_id.identify(docs, language_id.learn(docs))
+    """Documents in a language; those without any letter go, and only those if ``docs`` names no language to learn."""
+    network = language_id.learn(docs)
+    if not network.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, network)
     return found.filter(F.col("found.lang") != language_id.UNKNOWN).select("row.*")
 
 

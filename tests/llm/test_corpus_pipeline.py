@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from barlake.llm import language_id
 
@@ -26,3 +28,9 @@ def test_stages(spark, documents, scratch, monkeypatch):
         kept.append(sorted(r.doc_id for r in docs.collect()))
     assert kept == [[0, 1, 2, 3, 4, 5, 6, 9], [0, 2, 3, 4, 5, 6, 9], [0, 2, 3, 4, 5, 9], [0, 2, 3, 4, 5]]
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()) == [0, 2, 3, 4, 5]
+
+
+def test_texts_stay_when_no_language_is_named(spark, documents):
+    docs = documents(["some words", "12 34", None, "слово"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.in_known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 3]
