@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm import (decontamination, exact_dedup, jaccard_join, language_id, license_scan, line_dedup, personal_data,
-                         ppm_scoring, sentencepiece_codec, toxicity)
+                         ppm_scoring, sentencepiece_codec, source_mixing, toxicity, whitening)
 from barlake.sources.tables import table
 
 
@@ -92,3 +92,30 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(written("base"), 256).alias("base_sha256"),
                         written("spans").alias("spans"))
+
+
+#: Shares of the sources in the mix, in the order of their names, over and over.
+MIX_WEIGHTS = (5, 2, 1)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 4) -> DataFrame:
+    """The first whitened components of every embedding, a row for each."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    learned = whitening.learn(vectors)
+    if learned is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, "
+                                         "identity_error double")
+    explained = F.array(*[F.lit(x) for x in learned.explained[:components]])
+    found = whitening.whiten(vectors, learned, components)
+    empty = F.array_repeat(F.lit(None).cast("double"), min(components, len(learned.explained)))
+    rows = found.select("row.vec_id", "found.deviation", F.posexplode(F.coalesce("found.whitened", empty)).alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(learned.n).cast("long").alias("n"), "deviation", "whitened",
+                       F.element_at(explained, F.col("at") + 1).alias("explained"),
+                       F.lit(learned.identity_error).alias("identity_error"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources by fixed weights takes."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", source_mixing.word_count(F.col("text")).alias("size"))
+    mixed = source_mixing.mix_sources(docs, MIX_WEIGHTS)
+    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
