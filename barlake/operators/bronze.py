@@ -13,6 +13,21 @@ from barlake.schemas import BAR_COLUMNS
 PRICES = ("open", "high", "low", "close")
 
 
+def typing_problem() -> Column:
+    """Why a raw record does not type, or NULL if it does."""
+    checks: list[tuple[Column, str]] = [
+        (casting.text_to_date(F.col("date")).isNotNull(), "unparseable date"),
+        (casting.text_long_ok(F.col("volume")), "missing or unparseable volume"),
+        (casting.text_to_timestamp(F.col("ingested_at")).isNotNull(), "unparseable ingested_at"),
+    ] + [(casting.text_double_ok(F.col(p)), f"unparseable {p}") for p in PRICES]
+    return F.coalesce(*[F.when(~ok, F.lit(msg)) for ok, msg in checks])
+
+
+def rejected_records(raw: DataFrame) -> DataFrame:
+    """Raw records that do not type, as their text landed, with the ``reason``."""
+    return raw.withColumn("reason", typing_problem()).filter("reason is not null")
+
+
 def type_records(raw: DataFrame) -> DataFrame:
     """Type each raw record on its own and flag those that do not type.
 
@@ -21,12 +36,6 @@ def type_records(raw: DataFrame) -> DataFrame:
     Prices: numeric text to DOUBLE, NaN and NULL to NULL.  Volume: numeric text
     to BIGINT truncated toward zero.  Text columns are kept as they are.
     """
-    checks: list[tuple[Column, str]] = [
-        (casting.text_to_date(F.col("date")).isNotNull(), "unparseable date"),
-        (casting.text_long_ok(F.col("volume")), "missing or unparseable volume"),
-        (casting.text_to_timestamp(F.col("ingested_at")).isNotNull(), "unparseable ingested_at"),
-    ] + [(casting.text_double_ok(F.col(p)), f"unparseable {p}") for p in PRICES]
-    reason = F.coalesce(*[F.when(~ok, F.lit(msg)) for ok, msg in checks])
     typed = raw.select(
         "file_key",
         F.col("ticker"),
@@ -38,7 +47,7 @@ def type_records(raw: DataFrame) -> DataFrame:
         "extractor_version",
         folder_date(F.col("file_key")).alias("folder_date"),
         F.col("date").alias("date_text"),
-        reason.alias("reason"),
+        typing_problem().alias("reason"),
     )
     return typed.withColumn("ok", F.col("reason").isNull())
 

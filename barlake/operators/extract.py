@@ -2,14 +2,14 @@
 
 Each request (or universe ticker) looks forward from its target day for the
 first provider bar less than ``horizon`` days ahead.  The lookup is an
-equi-join: a request expands into its few candidate dates with ``sequence``
-and meets the provider rows on (ticker, date), so a popular ticker spreads
-over many join keys instead of forming one hot group.
+equi-join: each distinct ticker and target day expands into its few candidate
+dates with ``sequence`` and meets the provider rows on (ticker, date), so
+neither a popular ticker nor an often repeated request forms a hot group.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from barlake.functions.casting import double_to_long
 from barlake.functions.dates import target_days
 from barlake.functions.rounding import nan_to_null, round_price
 from barlake.session import broadcast_if_small
-from barlake.sources.provider import PROVIDER_COLUMNS, with_local_date
+from barlake.sources.provider import PROVIDER_COLUMNS, near_days, with_local_date
 
 PRICES = ("open", "high", "low", "close")
 BAR_FIELDS = ("open", "high", "low", "close", "volume", "adj_close")
@@ -94,35 +94,35 @@ def stamped(bars: DataFrame, clock: datetime, source: str = DEFAULT_SOURCE,
     })
 
 
-def _candidates(provider: DataFrame, tickers: DataFrame) -> DataFrame:
-    return with_local_date(provider.select(*PROVIDER_COLUMNS).distinct(), tickers)
+def best_bars(provider: DataFrame, tickers: DataFrame) -> DataFrame:
+    """One ``bar`` per ticker and local ``date``.
+
+    Of several rows the earliest instant wins, then one with a volume, then one
+    with an adjusted close; the remaining fields break any further tie.
+    """
+    rows = with_local_date(provider.select(*PROVIDER_COLUMNS), tickers)
+    bar = F.struct("date", "ts", nan_to_null(F.col("volume")).isNull().alias("_no_volume"),
+                   F.col("adj_close").isNull().alias("_not_adjusted"), *BAR_FIELDS)
+    return rows.groupBy("ticker", "date").agg(F.min(bar).alias("bar"))
 
 
 def next_bars(requests: DataFrame, provider: DataFrame, tickers: DataFrame, run_date: date,
               horizon: int = HORIZON_DAYS, keep_unmatched: bool = False) -> DataFrame:
     """For each request, the first provider bar on or after its target day.
 
-    Among rows of the same day and instant, one with a volume wins over a
-    copy without one; the remaining fields break any further tie.
+    ``requests`` needs ``ticker`` and ``target_date`` (NULL means the run
+    date).  Output: the request columns plus ``target`` and a ``bar`` struct
+    (NULL when no bar lies in [target, target + horizon)).
 
-    ``requests`` needs ``request_id``, ``ticker`` and ``target_date`` (NULL
-    means the run date).  Output: the request columns plus ``target`` and a
-    ``bar`` struct (NULL when no bar lies in [target, target + horizon)).
+    The same ticker and day are often requested many times, so each distinct
+    pair is looked up once and the answers are joined back.
     """
-    target, end = target_days(F.col("target_date"), F.lit(run_date), horizon)
-    expanded = (requests
-                .withColumn("target", target)
-                .withColumn("date", F.explode(F.sequence(F.col("target"), F.date_sub(end, 1)))))
-    bars = _candidates(provider, tickers).withColumnRenamed("ticker", "_bar_ticker")
-    how = "left" if keep_unmatched else "inner"
-    joined = expanded.join(
-        bars, (expanded["ticker"] == bars["_bar_ticker"]) & (expanded["date"] == bars["date"]), how,
-    ).select(expanded["*"],
-             F.struct(bars["date"].alias("date"), "ts", nan_to_null(F.col("volume")).isNull().alias("_no_volume"),
-                      *BAR_FIELDS).alias("_cand"),
-             bars["_bar_ticker"].isNotNull().alias("_hit"))
-    keys = [c for c in requests.columns] + ["target"]
-    return joined.groupBy(*keys).agg(F.min(F.when(F.col("_hit"), F.col("_cand"))).alias("bar"))
+    target, _ = target_days(F.col("target_date"), F.lit(run_date), horizon)
+    asked = requests.withColumn("target", target)
+    pairs = asked.select("ticker", "target").distinct()
+    dated = pairs.withColumn("date", F.explode(F.sequence(F.col("target"), F.date_add(F.col("target"), horizon - 1))))
+    found = dated.join(best_bars(provider, tickers), ["ticker", "date"]).groupBy("ticker", "target").agg(F.min("bar").alias("bar"))
+    return asked.join(found, ["ticker", "target"], "left" if keep_unmatched else "inner").select(*requests.columns, "target", "bar")
 
 
 def asof_next_bar(requests: DataFrame, provider: DataFrame, tickers: DataFrame, run_date: date) -> DataFrame:
@@ -132,7 +132,7 @@ def asof_next_bar(requests: DataFrame, provider: DataFrame, tickers: DataFrame,
         F.col("bar.date").alias("bar_date"), F.col("bar.close").alias("close"))
 
 
-def _extracted(found: DataFrame, clock: datetime, source: str, version: str) -> DataFrame:
+def extracted(found: DataFrame, clock: datetime, source: str, version: str) -> DataFrame:
     """Status, error text and the normalised bar for chosen candidates."""
     bar = F.col("bar")
     adj = adjusted(*[bar[c] for c in (*PRICES, "adj_close")])
@@ -165,7 +165,7 @@ def extract_batch(requests: DataFrame, provider: DataFrame, tickers: DataFrame,
     clock = clock or default_clock(run_date)
     found = next_bars(requests.select("request_id", "ticker", "target_date"), provider, tickers,
                       run_date, keep_unmatched=True)
-    out = _extracted(found, clock, source, version)
+    out = extracted(found, clock, source, version)
     return out.select("request_id", F.col("target").alias("target_date"), "status", "error", "ticker",
                       "date", *PRICES, "volume", "ingested_at", "source", "extractor_version")
 
@@ -176,12 +176,29 @@ def extract_day(tickers: DataFrame, provider: DataFrame, target: date, clock: da
     clock = clock or default_clock(target)
     universe = (tickers.filter(F.col("in_universe")).select("ticker").distinct()
                 .withColumn("target_date", F.lit(target).cast("date")))
-    found = next_bars(universe, provider, tickers, target, keep_unmatched=True)
-    out = _extracted(found, clock, source, version)
+    near = near_days(provider, target, target + timedelta(days=HORIZON_DAYS))
+    found = next_bars(universe, near, tickers, target, keep_unmatched=True)
+    out = extracted(found, clock, source, version)
     return out.select("ticker", "date", *PRICES, "volume", "ingested_at", "source", "extractor_version",
                       "status", "error")
 
 
+def extract_runs(tickers: DataFrame, provider: DataFrame, first: date, last: date, clock: datetime,
+                 source: str = DEFAULT_SOURCE, version: str = DEFAULT_VERSION) -> DataFrame:
+    """``extract_day`` for every Monday to Friday ``target`` in [first, last], without the tickers that have no data.
+
+    A bar serves the target days up to ``HORIZON_DAYS`` before it, so the bars
+    are dealt to the days; nothing pairs all tickers with all days.
+    """
+    universe = tickers.filter(F.col("in_universe"))
+    near = near_days(provider, first, last + timedelta(days=HORIZON_DAYS))
+    served = F.explode(F.sequence(F.date_sub("date", HORIZON_DAYS - 1), F.col("date")))
+    in_range = F.col("target").between(F.lit(first), F.lit(last)) & (F.weekday("target") < 5)
+    found = (best_bars(near, universe).withColumn("target", served).filter(in_range)
+             .groupBy("ticker", "target").agg(F.min("bar").alias("bar")))
+    return extracted(found, clock, source, version).drop("bar")
+
+
 def request_days(requests: DataFrame, run_date: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Each request's target day, window end and the replay default (yesterday)."""
     target, end = target_days(F.col("target_date"), F.lit(run_date), horizon)

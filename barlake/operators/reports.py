@@ -97,3 +97,11 @@ def ingest_summary(day, extracted: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "no_data").cast("bigint").alias("no_data"),
         F.sort_array(F.collect_set(F.when(ok, raw_key(F.col("ticker"), F.col("date"))))).alias("keys"),
     ).select(F.lit(str(day)).cast("date").alias("date"), "records", "errors", "no_data", "keys")
+
+
+def filed_history(layer: str, rows: DataFrame) -> DataFrame:
+    """What a layer holds for each ticker and year: bars, their dates, and how many have a close and a 30-row average."""
+    averages = F.count("ma30") if "ma30" in rows.columns else F.lit(None).cast("long")
+    return rows.groupBy("ticker", F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count("close").alias("closes"), averages.alias("ma30s")).select(F.lit(layer).alias("layer"), "*")

@@ -29,10 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.keys import folder_date, folder_prefix, raw_key
-from barlake.operators.bronze import type_records
-from barlake.operators.dedup import current_raw, keep_first
-from barlake.operators.extract import DEFAULT_SOURCE, DEFAULT_VERSION, default_clock, extract_day
+from barlake.operators.bronze import rejected_records, type_records
+from barlake.operators.dedup import current_raw, first_file_per_bar, keep_first
+from barlake.operators.extract import (DEFAULT_SOURCE, DEFAULT_VERSION, best_bars, default_clock, extract_day, extract_runs,
+                                       extracted)
 from barlake.operators.indicators import gold_metrics
+from barlake.operators.raw_history import completed
 from barlake.operators.reports import ingest_summary
 from barlake.schemas import BAR_COLUMNS, GOLD_COLUMNS, RAW_FIELDS
 from barlake.session import broadcast_if_small
@@ -115,8 +117,9 @@ def recompute_gold(lake: Lake, starts: DataFrame) -> None:
     Rows before the start keep their indicators (a row's indicators depend
     only on earlier rows); from the start on, rows are recomputed over the
     ticker's whole silver history, so removed or inserted bars are
-    reflected.  Gold years from the earliest start on are rewritten with the
-    other tickers' rows kept.
+    reflected.  A lake filed by ticker replaces only these tickers' files from
+    their start on; one filed by year rewrites the years from the earliest
+    start on, with the other tickers' rows kept.
     """
     starts = materialize(starts.groupBy("ticker").agg(F.min("_start").alias("_start")))
     if starts.isEmpty():
@@ -125,11 +128,13 @@ def recompute_gold(lake: Lake, starts: DataFrame) -> None:
     history = lake.silver().join(small, "ticker")
     fresh = gold_metrics(history.select(*BAR_COLUMNS, "_start")).filter(F.col("date") >= F.col("_start"))
     first_year = starts.agg(F.min(F.year("_start"))).first()[0]
-    kept = (lake.gold().filter(F.col("year") >= first_year)
-            .join(small, "ticker", "left")
-            .filter(F.col("_start").isNull() | (F.col("date") < F.col("_start"))))
+    kept = lake.gold().filter(F.col("year") >= first_year).join(small, "ticker", "inner" if lake.by_ticker else "left")
+    if lake.by_ticker:
+        kept = kept.filter((F.col("year") == F.year("_start")) & (F.col("date") < F.col("_start")))
+    else:
+        kept = kept.filter(F.col("_start").isNull() | (F.col("date") < F.col("_start")))
     out = materialize(kept.select(*GOLD_COLUMNS).unionByName(fresh.select(*GOLD_COLUMNS)))
-    lake.replace_gold_years(out)
+    lake.replace_gold(out)
 
 
 def refresh_gold(lake: Lake, tickers: DataFrame | None = None) -> None:
@@ -151,8 +156,8 @@ def gold_of(lake: Lake, tickers: DataFrame | None) -> DataFrame:
 
 def seed(lake: Lake, stored: DataFrame) -> None:
     """Start a lake from stored history: silver as given, gold computed from it."""
-    lake.replace_silver_years(stored.select(*BAR_COLUMNS))
-    refresh_gold(lake)
+    lake.replace_silver(stored)
+    lake.replace_gold(gold_metrics(lake.silver()))
 
 
 def process_days(lake: Lake, current: DataFrame, fail_fast: bool) -> DaysResult:
@@ -201,8 +206,8 @@ def rebuild(lake: Lake, raw: DataFrame, stored: DataFrame) -> DaysResult:
     lake.replace_bronze(batches)
     new = first_landing_per_bar(batches).join(stored.select("ticker", "date"), ["ticker", "date"], "left_anti")
     silver = materialize(stored.select(*BAR_COLUMNS).unionByName(new.select(*BAR_COLUMNS)))
-    lake.replace_silver_years(silver)
-    lake.replace_gold_years(gold_metrics(silver))
+    lake.replace_silver(silver)
+    lake.replace_gold(gold_metrics(silver))
     return DaysResult(gold_of(lake, None), failures, batches.count())
 
 
@@ -237,16 +242,14 @@ def ingest_day(lake: Lake, tickers: DataFrame, provider: DataFrame, target: date
     report under ``ingest_runs``, in place of those of an earlier run for the
     day; a run with no ok bar writes nothing.
     """
-    extracted = materialize(extract_day(tickers, provider, target, clock or default_clock(target), source,
-                                        version))
-    ok = extracted.filter(F.col("status") == "ok")
+    found = materialize(extract_day(tickers, provider, target, clock or default_clock(target), source, version))
+    ok = found.filter(F.col("status") == "ok")
     written = ok.count()
     if written:
         lake.land_raw(as_raw_records(ok), replace=True)
-        for rows, layer in ((extracted, "extracts"), (ingest_summary(target, extracted), "ingest_runs")):
-            (rows.withColumn("target_date", F.lit(target)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("target_date").parquet(lake.layer(layer)))
-    return IngestResult(extracted, ingest_summary(target, extracted), written)
+        keep_run_reports(lake, found.withColumn("target", F.lit(target)),
+                         ingest_summary(target, found).withColumn("target", F.lit(target)))
+    return IngestResult(found, ingest_summary(target, found), written)
 
 
 def transform_landed(lake: Lake, raw: DataFrame, ingest: IngestResult) -> DaysResult | None:
@@ -273,3 +276,77 @@ def daily_run(lake: Lake, raw: DataFrame, tickers: DataFrame, provider: DataFram
     """Ingest a day, then transform every folder day that received a bar."""
     ingest = ingest_day(lake, tickers, provider, target, clock, source, version)
     return ingest, transform_landed(lake, raw, ingest)
+
+
+def missing_bars(tickers: DataFrame, provider: DataFrame, raw: DataFrame, last: date) -> DataFrame:
+    """Provider bars of the universe up to local date ``last`` whose raw file doesn't exist."""
+    bars = best_bars(provider, tickers.filter(F.col("in_universe"))).filter(F.col("date") <= F.lit(last))
+    keyed = bars.select("ticker", "bar", raw_key(F.col("ticker"), F.col("date")).alias("file_key"))
+    return keyed.join(raw.select("file_key").distinct(), "file_key", "left_anti")
+
+
+def catch_up(lake: Lake, tickers: DataFrame, provider: DataFrame, raw: DataFrame, stored: DataFrame, last: date,
+             clock: datetime | None = None, source: str = DEFAULT_SOURCE, version: str = DEFAULT_VERSION) -> DataFrame:
+    """After an outage: land every bar that raw lacks, and take all of raw through bronze and silver to gold.
+
+    ``raw`` is the raw history outside the lake; what the lake has landed joins
+    it.  Returns gold of the tickers that landed a bar.  Gaps are found in raw,
+    so raw is written last: a run that fails before finds the same gaps again,
+    and one that has ended leaves nothing for the next to do.
+    """
+    known = raw.select("file_key", *RAW_FIELDS).unionByName(lake.raw().select("file_key", *RAW_FIELDS))
+    found = materialize(extracted(missing_bars(tickers, provider, known, last), clock or default_clock(last), source, version).drop("bar"))
+    ok = found.filter(F.col("status") == "ok")
+    touched = ok.select("ticker").distinct()
+    if not ok.isEmpty():
+        landed = as_raw_records(ok)
+        current = materialize(current_raw(known.unionByName(landed)))
+        lake.quarantine_records(rejected_records(current))
+        typed = materialize(type_records(current))
+        batches = keep_first(typed.filter("ok").select(*BAR_COLUMNS, "file_key", "folder_date"), ["folder_date", "ticker", "date"], ["file_key"])
+        lake.replace_bronze(batches)
+        bars = first_file_per_bar(typed.filter("ok").select(*BAR_COLUMNS, "file_key"))
+        lake.replace_silver(materialize(completed(stored, bars)))
+        lake.replace_gold(gold_metrics(lake.silver()))
+    keep_run_reports(lake, found.withColumn("target", F.lit(last)), ingest_summary(last, found).withColumn("target", F.lit(last)))
+    if not ok.isEmpty():
+        lake.land_raw(as_raw_records(ok))
+    return gold_of(lake, touched)
+
+
+def keep_run_reports(lake: Lake, extracts: DataFrame, summaries: DataFrame) -> None:
+    """Keep each ``target`` day's outcome of every ticker and its report, in place of those of an earlier run for the day."""
+    for rows, layer in ((extracts, "extracts"), (summaries, "ingest_runs")):
+        (rows.withColumnRenamed("target", "target_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("target_date").parquet(lake.layer(layer)))
+
+
+def backfill_ingest(lake: Lake, tickers: DataFrame, provider: DataFrame, raw: DataFrame, first: date, last: date,
+                    clock: datetime | None = None, source: str = DEFAULT_SOURCE, version: str = DEFAULT_VERSION) -> DataFrame:
+    """``ingest_day`` for every Monday to Friday in [first, last] as one plan; returns a report for each.
+
+    Several runs can find the same bar, as a closed day takes the next open
+    day's.  Raw gets it once, and it counts as new for the first run that
+    writes it, unless ``raw`` or the lake has its file already.
+    """
+    found = materialize(extract_runs(tickers, provider, first, last, clock or default_clock(last), source, version)
+                        .withColumn("file_key", F.when(F.col("status") == "ok", raw_key(F.col("ticker"), F.col("date")))))
+    known = raw.select("file_key").unionByName(lake.raw().select("file_key")).distinct()
+    new = (found.filter("file_key is not null").groupBy("file_key").agg(F.min("target").alias("target"))
+           .join(known, "file_key", "left_anti").groupBy("target").agg(F.count(F.lit(1)).alias("new_keys")))
+    runs = found.groupBy("target").agg(
+        F.count_if(F.col("status") == "ok").alias("records"), F.count_if(F.col("status") == "error").alias("errors"),
+        F.sort_array(F.collect_set("file_key")).alias("keys"))
+    universe = tickers.filter(F.col("in_universe")).count()
+    days = (lake.spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("target"))
+            .filter(F.weekday("target") < 5))
+    zero = F.lit(0).cast("long")
+    report = materialize(days.join(runs, "target", "left").join(new, "target", "left").select(
+        F.col("target").alias("date"), F.coalesce("records", zero).alias("records"), F.coalesce("errors", zero).alias("errors"),
+        (F.lit(universe) - F.coalesce("records", zero) - F.coalesce("errors", zero)).alias("no_data"),
+        F.coalesce("new_keys", zero).alias("new_keys"), F.coalesce("keys", F.array().cast("array<string>")).alias("keys"), "target"))
+    landed = found.filter("file_key is not null").dropDuplicates(["file_key"])
+    if not landed.isEmpty():
+        lake.land_raw(as_raw_records(landed), replace=True)
+    keep_run_reports(lake, found.drop("file_key"), report)
+    return report.select("date", "records", "errors", "no_data", "new_keys")

@@ -22,10 +22,12 @@ from barlake.plans import inputs, lake_jobs
 from barlake.plans.gold_queries import GOLD_METRICS_SQL, PRICES_AND_METRICS_SQL, STORED_SILVER_SQL, gold_sql
 from barlake.plans.raw_queries import (_BAR_LIST, CURRENT_RAW_SQL, DAY_BATCH_SQL, MERGE_HISTORY_SQL,
                                        TYPED_RAW_SQL)
-from barlake.plans.provider_queries import run_date
+from barlake.plans.provider_queries import _ADJUSTED, _RUN_DATE_SQL, _rounded4, run_date
+from barlake.operators.reports import filed_history
 from barlake.schemas import BAR_COLUMNS, BAR_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, RAW_SCHEMA
 from barlake.session import work_folder
 from barlake.sources.lake import Lake, latest_version, new_version, read_csv_gz, write_csv_gz
+from barlake.sources.provider import latest_local_date
 from barlake.sources.tables import table
 
 GOLD_TABLE = "gold_stocks"
@@ -72,12 +74,59 @@ FROM raw_bars
 """
 
 
-def _lake(spark: SparkSession, name: str) -> Lake:
-    return Lake(spark, work_folder(spark, name))
+_PROVIDER_SQL = f"""
+SELECT *, raw_key_day(ticker, date) AS file_key
+FROM (SELECT p.*, CAST(timezone(t.exchange_tz, p.ts) AS DATE) AS date, row_number() OVER (
+        PARTITION BY p.ticker, CAST(timezone(t.exchange_tz, p.ts) AS DATE)
+        ORDER BY p.ts, p.volume IS NULL OR isnan(p.volume), p.adj_close IS NULL, p.open, p.high, p.low, p.close, p.volume, p.adj_close) AS rn
+      FROM provider_bars p JOIN tickers t USING (ticker) WHERE t.in_universe)
+WHERE rn = 1
+""".replace("raw_key_day(ticker, date)", "strftime(date, 'raw/stocks/year=%Y/month=%m/day=%d/') || ticker || '.json'")
+_LANDED_SQL = f"""
+SELECT file_key, ticker, date, {', '.join(f"{_rounded4('(' + sql + ')')} AS {c}" for c, sql in _ADJUSTED.items())},
+  CAST(trunc(volume) AS BIGINT) AS volume, CAST({_RUN_DATE_SQL} AS TIMESTAMPTZ) + INTERVAL 21 HOUR AS ingested_at,
+  'provider_a' AS source, '1.0.0' AS extractor_version
+FROM ({_PROVIDER_SQL})
+WHERE date <= {_RUN_DATE_SQL} AND volume IS NOT NULL AND NOT isnan(volume) AND file_key NOT IN (SELECT file_key FROM raw_bars)
+"""
+CATCH_UP_LAKE_SQL = f"""
+SELECT * FROM ({gold_sql(f"""
+  WITH s AS ({STORED_SILVER_SQL}),
+  b AS (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY file_key) AS rn
+        FROM (SELECT file_key, {_BAR_LIST} FROM ({TYPED_RAW_SQL}) WHERE ok UNION ALL SELECT file_key, {_BAR_LIST} FROM ({_LANDED_SQL})))
+  SELECT * FROM s UNION ALL
+  SELECT {_BAR_LIST} FROM b WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM s WHERE s.ticker = b.ticker AND s.date = b.date)""")})
+WHERE ticker IN (SELECT ticker FROM ({_LANDED_SQL}))
+"""
+BACKFILL_INGEST_SQL = f"""
+WITH d AS (SELECT CAST(unnest(generate_series(DATE '2026-09-01', {_RUN_DATE_SQL}, INTERVAL 1 DAY)) AS DATE) AS date),
+w AS (SELECT date FROM d WHERE isodow(date) < 6),
+u AS (SELECT ticker FROM tickers WHERE in_universe),
+c AS (SELECT w.date AS run, u.ticker, p.file_key, p.volume, row_number() OVER (PARTITION BY w.date, u.ticker ORDER BY p.date) AS rn
+      FROM w CROSS JOIN u LEFT JOIN ({_PROVIDER_SQL}) p ON p.ticker = u.ticker AND p.date >= w.date AND p.date < w.date + 5),
+s AS (SELECT *, CASE WHEN file_key IS NULL THEN 'no_data' WHEN volume IS NULL OR isnan(volume) THEN 'error' ELSE 'ok' END AS status
+      FROM c WHERE rn = 1),
+k AS (SELECT *, status = 'ok' AND run = min(run) FILTER (WHERE status = 'ok') OVER (PARTITION BY file_key)
+             AND file_key NOT IN (SELECT file_key FROM raw_bars) AS fresh FROM s)
+SELECT run AS date, count(*) FILTER (WHERE status = 'ok') AS records, count(*) FILTER (WHERE status = 'error') AS errors,
+  count(*) FILTER (WHERE status = 'no_data') AS no_data, count(*) FILTER (WHERE fresh) AS new_keys
+FROM k GROUP BY run
+"""
+_FILED_SQL = """
+SELECT '{layer}' AS layer, ticker, CAST(year(date) AS INTEGER) AS year, count(*) AS bars, min(date) AS first_date, max(date) AS last_date,
+  count(close) AS closes, {averages} AS ma30s
+FROM ({rows}) GROUP BY ALL
+"""
+TICKER_LAKE_SQL = (_FILED_SQL.format(layer="silver", averages="CAST(NULL AS BIGINT)", rows=STORED_SILVER_SQL)
+                   + "UNION ALL" + _FILED_SQL.format(layer="gold", averages="count(ma30)", rows=GOLD_METRICS_SQL))
 
 
-def _seeded(spark: SparkSession, folder: str, name: str) -> Lake:
-    lake = _lake(spark, name)
+def _lake(spark: SparkSession, name: str, by_ticker: bool = False) -> Lake:
+    return Lake(spark, work_folder(spark, name), by_ticker)
+
+
+def _seeded(spark: SparkSession, folder: str, name: str, by_ticker: bool = False) -> Lake:
+    lake = _lake(spark, name, by_ticker)
     lake_jobs.seed(lake, inputs.silver(spark, folder))
     return lake
 
@@ -110,7 +159,7 @@ def transform_day(spark: SparkSession, folder: str, day: date | None = None) ->
     raw = _raw(spark, folder)
     if lake_jobs.raw_in_days(raw, day, day).isEmpty():
         return _no_gold(spark)
-    lake = _seeded(spark, folder, "transform-day")
+    lake = _seeded(spark, folder, "transform-day", by_ticker=True)
     return lake_jobs.transform_day(lake, raw, day).gold
 
 
@@ -163,6 +212,31 @@ def daily_run(spark: SparkSession, folder: str, target: date | None = None, cloc
     return lake_jobs.transform_landed(lake, _raw(spark, folder), ingest).gold
 
 
+def ingest_latest_day(spark: SparkSession, folder: str) -> DataFrame:
+    """``ingest_day`` for the latest day on which the provider has a bar of a configured ticker."""
+    tickers, provider = table(spark, folder, "tickers"), table(spark, folder, "provider_bars")
+    return ingest_day(spark, folder, latest_local_date(provider, tickers.filter(F.col("in_universe"))))
+
+
+def catch_up_lake(spark: SparkSession, folder: str, last: date | None = None) -> DataFrame:
+    """Gold of the tickers for which raw lacked a provider bar, after all gaps up to ``last`` are closed."""
+    tickers, provider, last, clock = _ingest_args(spark, folder, last, None)
+    lake = _lake(spark, "catch-up")
+    return lake_jobs.catch_up(lake, tickers, provider, _raw(spark, folder), inputs.silver(spark, folder), last, clock)
+
+
+def backfill_ingest(spark: SparkSession, folder: str, first: date = date(2026, 9, 1), last: date | None = None) -> DataFrame:
+    """One report for every weekday of a range (to the run date by default) whose bars are fetched into raw."""
+    tickers, provider, last, clock = _ingest_args(spark, folder, last, None)
+    return lake_jobs.backfill_ingest(_lake(spark, "backfill"), tickers, provider, _raw(spark, folder), first, last, clock)
+
+
+def ticker_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """What silver and gold hold for each ticker and year, once filed that way."""
+    lake = _seeded(spark, folder, "by-ticker", by_ticker=True)
+    return filed_history("silver", lake.silver()).unionByName(filed_history("gold", lake.gold()))
+
+
 def export_extract_json(spark: SparkSession, folder: str, target: date | None = None, clock: datetime | None = None,
                         source: str = DEFAULT_SOURCE, version: str = DEFAULT_VERSION,
                         out: str | None = None) -> DataFrame:
@@ -213,7 +287,7 @@ def sink_silver(spark: SparkSession, folder: str, day: date | None = None) -> Da
     """Silver read back after merging one day's batch into the stored history."""
     day = _day(spark, folder, day)
     lake = _lake(spark, "silver")
-    lake.replace_silver_years(inputs.silver(spark, folder))
+    lake.replace_silver(inputs.silver(spark, folder))
     lake_jobs.insert_new(lake, _day_batch(spark, folder, day))
     return lake.silver()
 
@@ -246,11 +320,11 @@ def sink_csv_gz(spark: SparkSession, folder: str, out: str | None = None) -> Dat
 def register_gold(lake: Lake, name: str = GOLD_TABLE) -> DataFrame:
     """Define ``name`` once over the lake's gold layer, as a catalog view of its 15 typed columns.
 
-    The view names the layer's folder, not its files, so every query reads what
-    the latest run has stored.
+    The view names a pattern, not files, so every query reads what the latest
+    run has stored, and files of other kinds are passed over.
     """
     columns = ", ".join(GOLD_COLUMNS)
-    lake.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{lake.layer('gold')}`")
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{lake.layer('gold')}/year=*/*.parquet`")
     return lake.spark.table(name)
 
 

@@ -90,7 +90,7 @@ ASOF_NEXT_BAR_SQL = f"""
 WITH r AS (SELECT request_id, ticker, coalesce(target_date, {_RUN_DATE_SQL}) AS target FROM requests),
 c AS ({_CANDIDATES_SQL}),
 m AS (SELECT r.request_id, r.ticker, r.target, c.date, c.close,
-        row_number() OVER (PARTITION BY r.request_id ORDER BY c.date, c.ts, c.volume IS NULL OR isnan(c.volume),
+        row_number() OVER (PARTITION BY r.request_id ORDER BY c.date, c.ts, c.volume IS NULL OR isnan(c.volume), c.adj_close IS NULL,
                            c.open, c.high, c.low, c.close, c.volume, c.adj_close) AS rn
       FROM r JOIN c ON c.ticker = r.ticker AND c.date >= r.target AND c.date < r.target + 5)
 SELECT request_id, ticker, target AS target_date, date AS bar_date, close FROM m WHERE rn = 1
@@ -104,7 +104,7 @@ EXTRACT_BATCH_SQL = f"""
 WITH r AS (SELECT request_id, ticker, coalesce(target_date, {_RUN_DATE_SQL}) AS target FROM requests),
 c AS ({_CANDIDATES_SQL}),
 m AS (SELECT r.request_id, c.*,
-        row_number() OVER (PARTITION BY r.request_id ORDER BY c.date, c.ts, c.volume IS NULL OR isnan(c.volume),
+        row_number() OVER (PARTITION BY r.request_id ORDER BY c.date, c.ts, c.volume IS NULL OR isnan(c.volume), c.adj_close IS NULL,
                            c.open, c.high, c.low, c.close, c.volume, c.adj_close) AS rn
       FROM r JOIN c ON c.ticker = r.ticker AND c.date >= r.target AND c.date < r.target + 5),
 b AS (SELECT request_id, date, {', '.join(f'{v} AS {k}' for k, v in _ADJUSTED.items())},
@@ -130,9 +130,7 @@ FROM s
 
 def run_date(spark: SparkSession, folder: str) -> date:
     """The day after the provider's latest local bar date (one scalar)."""
-    bars = provider_source.with_local_date(table(spark, folder, "provider_bars"), table(spark, folder, "tickers"))
-    latest = bars.agg(F.max("date")).first()[0]
-    return latest + timedelta(days=1)
+    return provider_source.latest_local_date(*_inputs(spark, folder)) + timedelta(days=1)
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -181,7 +179,8 @@ def filter_date_range(spark: SparkSession, folder: str, target: date | None = No
     """
     target = target or run_date(spark, folder) - timedelta(days=7)
     provider, tickers = _inputs(spark, folder)
-    rows = extract.in_window(provider_source.with_local_date(provider, tickers), target)
+    near = provider_source.near_days(provider, target, target + timedelta(days=extract.HORIZON_DAYS))
+    rows = extract.in_window(provider_source.with_local_date(near, tickers), target)
     return rows.select("ticker", "ts", "date", "open", "high", "low", "close", "volume", "adj_close")
 
 

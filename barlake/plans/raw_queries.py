@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions import casting
-from barlake.functions.keys import is_data_file
+from barlake.functions.keys import folder_date, is_data_file
 from barlake.operators import merge, quality, reports
 from barlake.operators.bronze import bronze_cast as typed_bronze
 from barlake.operators.bronze import day_batch
 from barlake.plans import inputs
 from barlake.plans.gold_queries import STORED_SILVER_SQL
 from barlake.schemas import BAR_COLUMNS, RAW_SCHEMA
+from barlake.session import work_folder
+from barlake.sources.lake import Lake
 from barlake.sources.tables import table
 
 # A day's queries default to the latest day folder that holds raw records.
@@ -110,6 +112,27 @@ UNION ALL SELECT file_key, ticker, date_text, 'volume_positive' FROM ({TYPED_RAW
 UNION ALL SELECT file_key, ticker, date_text, 'high_ge_low' FROM ({TYPED_RAW_SQL})
   WHERE ok AND NOT coalesce(high >= low, FALSE)
 """
+_BROKEN_SQL = {"unparseable": "NOT ok", "close_positive": "ok AND (close > 0) IS NOT TRUE",
+               "volume_positive": "ok AND (volume > 0) IS NOT TRUE", "high_ge_low": "ok AND (high >= low) IS NOT TRUE"}
+_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT month, source, '{rule}' AS rule, count(*) {'' if rule == 'unparseable' else 'FILTER (WHERE ok)'} AS checked, "
+    f"count(*) FILTER (WHERE {broken}) AS violations FROM t GROUP BY month, source" for rule, broken in _BROKEN_SQL.items())
+QUALITY_BY_MONTH_SQL = f"""
+WITH t AS (SELECT *, CAST(regexp_replace(file_key, '.*year=([0-9]+)/month=([0-9]+)/.*', '\\1-\\2-01') AS DATE) AS month
+           FROM ({TYPED_RAW_SQL}))
+SELECT *, violations / CASE WHEN checked > 0 THEN checked END AS share FROM ({_COUNTS_SQL})
+"""
+LANDING_COVERAGE_SQL = """
+WITH f AS (SELECT file_key, min(CAST(ingested_at AS TIMESTAMPTZ)) AS arrival FROM raw_bars GROUP BY file_key),
+d AS (SELECT CAST(unnest(generate_series(DATE '2019-01-01', DATE '2027-12-31', INTERVAL 1 DAY)) AS DATE) AS date),
+p AS (SELECT t.exchange, d.date, t.ticker, f.arrival
+      FROM d JOIN tickers t ON t.listed_on <= d.date AND (t.delisted_on IS NULL OR t.delisted_on > d.date)
+      LEFT JOIN f ON f.file_key = strftime(d.date, 'raw/stocks/year=%Y/month=%m/day=%d/') || t.ticker || '.json')
+SELECT exchange, date, count(*) AS expected, count(arrival) AS landed,
+  coalesce(list(ticker ORDER BY ticker) FILTER (WHERE arrival IS NULL), []) AS missing,
+  count(*) FILTER (WHERE CAST(arrival AT TIME ZONE 'UTC' AS DATE) = date) AS on_time, max(arrival) AS last_arrival
+FROM p GROUP BY exchange, date HAVING count(arrival) > 0
+"""
 SCAN_RAW_DAY_SQL = (
     f"SELECT * FROM ({CURRENT_RAW_SQL}) WHERE {_IN_LATEST_FOLDER} AND suffix(file_key, '.json')")
 DISTINCT_TICKERS_SQL = f"SELECT ticker, count(*) AS n_rows FROM ({DAY_BATCH_SQL}) GROUP BY ticker"
@@ -201,10 +224,31 @@ def check_high_ge_low(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    report = quality.quality_report(inputs.current(spark, folder))
+    """Each violation of a quality rule, stored with the number of violations of each rule.
+
+    With ``strict``, any violation fails the job after the report is stored.
+    """
+    lake = Lake(spark, work_folder(spark, "quality"))
+    return report_quality(lake, inputs.current(spark, folder), strict)
+
+
+def report_quality(lake: Lake, current: DataFrame, strict: bool = False) -> DataFrame:
+    """Store the quality report of ``current`` raw in ``lake``; rules are counted while it is written."""
+    report = lake.replace_report("quality", quality.quality_report(current), folder_date(F.col("file_key")), count_by="rule",
+                                 counted=quality.ALL_RULES)
     return quality.enforce(report) if strict else report
 
 
+def quality_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records of each month and source break each quality rule."""
+    return quality.quality_by_month(inputs.current(spark, folder))
+
+
+def landing_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the tickers listed on an exchange reached raw on each trading day."""
+    return quality.landing_coverage(table(spark, folder, "raw_bars"), table(spark, folder, "tickers"))
+
+
 def scan_raw_day(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     rows = inputs.current(spark, folder, resolve_day(spark, folder, day))
     return rows.filter(is_data_file(F.col("file_key"))).select(*_RAW_TEXT)

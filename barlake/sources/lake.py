@@ -7,13 +7,15 @@ Layout under a root folder:
 * ``bronze``: typed, deduplicated day batches (Parquet), partitioned like raw
   by the day they were landed under;
 * ``silver``: insert-only bar history (Parquet), partitioned by the bar's year
-  and sorted by (ticker, date) inside each file;
+  and sorted by (ticker, date) inside each file, or by ticker and year in a
+  lake that is filed ``by_ticker``;
 * ``gold``: silver with indicators, partitioned like silver;
 * ``quarantine``: raw records that failed typing, partitioned like raw;
 * ``history``: the stored history a lake starts from, partitioned like
   silver and never rewritten by the jobs;
 * ``landings``: every raw record a stream has picked up, partitioned by the
-  key's month and the micro-batch that brought it.
+  key's month and the micro-batch that brought it;
+* reports under names of their own, partitioned by year, and their ``counts``.
 
 Replacing a day or a year uses dynamic partition overwrite, so other
 partitions stay untouched.  A write that reads the partitions it replaces
@@ -25,9 +27,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +49,8 @@ BRONZE_LAYER_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField("file_key"
 SILVER_LAYER_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
 GOLD_LAYER_SCHEMA = T.StructType(GOLD_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
 LANDINGS_SCHEMA = T.StructType(RAW_SCHEMA.fields + _DAY_PART_FIELDS[:2] + [T.StructField("batch", T.LongType())])
+COUNTS_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("value", T.StringType()),
+                              T.StructField("rows", T.LongType())])
 QUARANTINE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("reason", T.StringType())]
                                  + _DAY_PART_FIELDS)
 
@@ -86,8 +91,20 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lake:
+    """A lake under ``root``.
+
+    Filed by year, one file holds many tickers, which suits scans of all of
+    them.  Filed ``by_ticker``, a ticker's history is read and replaced without
+    touching the others, at the price of one small file per ticker and year.
+    """
+
     spark: SparkSession
     root: str
+    by_ticker: bool = False
+
+    @property
+    def history_parts(self) -> list[str]:
+        return ["ticker", "year"] if self.by_ticker else ["year"]
 
     def layer(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -118,10 +135,14 @@ class Lake:
         return self._read("bronze", BRONZE_LAYER_SCHEMA, "parquet", "*.parquet").filter("ticker is not null")
 
     def silver(self) -> DataFrame:
-        return self._read("silver", SILVER_LAYER_SCHEMA, "parquet", "*.parquet").select(*BAR_COLUMNS)
+        return self._filed("silver", SILVER_LAYER_SCHEMA).select(*BAR_COLUMNS)
 
     def gold(self) -> DataFrame:
-        return self._read("gold", GOLD_LAYER_SCHEMA, "parquet", "*.parquet")
+        return self._filed("gold", GOLD_LAYER_SCHEMA).select(*GOLD_LAYER_SCHEMA.fieldNames())
+
+    def _filed(self, name: str, schema: T.StructType) -> DataFrame:
+        # A ticker's year that has lost all its bars, or any year, holds one row without a date.
+        return self._read(name, schema, "parquet", "*.parquet").filter("date is not null")
 
     def history(self) -> DataFrame:
         return self._read("history", SILVER_LAYER_SCHEMA, "parquet", "*.parquet").select(*BAR_COLUMNS)
@@ -145,7 +166,8 @@ class Lake:
         if parts == ["year"]:
             return df.hint("rebalance", *parts).sortWithinPartitions(*parts, *sort)
         n = self.spark.sparkContext.defaultParallelism
-        return df.repartition(n, *parts).sortWithinPartitions(*parts, *sort)
+        by = ["ticker"] if "ticker" in parts else parts
+        return df.repartition(n, *by).sortWithinPartitions(*parts, *[c for c in sort if c not in parts])
 
     def _replace(self, df: DataFrame, name: str, parts: list[str], fmt: str = "parquet") -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -185,12 +207,30 @@ class Lake:
     def append_silver(self, rows: DataFrame) -> None:
         """Add bars new to silver under the year of their date."""
         out = rows.select(*BAR_COLUMNS).withColumn("year", F.year("date"))
-        (self._laid_out(out, ["year"], ["ticker", "date"])
-         .write.mode("append").partitionBy("year").parquet(self.layer("silver")))
-
-    def replace_silver_years(self, rows: DataFrame) -> None:
-        out = rows.select(*BAR_COLUMNS).withColumn("year", F.year("date"))
-        self._replace(self._laid_out(out, ["year"], ["ticker", "date"]), "silver", ["year"])
+        (self._laid_out(out, self.history_parts, ["ticker", "date"])
+         .write.mode("append").partitionBy(*self.history_parts).parquet(self.layer("silver")))
+
+    def replace_silver(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
+        """Replace the silver partitions present in ``rows``; ``emptied`` names others (``ticker``, ``year``) to clear."""
+        self._replace_history("silver", rows.select(*BAR_COLUMNS), emptied)
+
+    def replace_gold(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
+        """Replace the gold partitions present in ``rows``; ``emptied`` names others (``ticker``, ``year``) to clear."""
+        self._replace_history("gold", rows.select(*GOLD_COLUMNS), emptied)
+
+    def _replace_history(self, name: str, rows: DataFrame, emptied: DataFrame | None) -> None:
+        out = rows.withColumn("year", F.year("date"))
+        if emptied is not None:
+            # Overwriting only touches partitions that get a row, so these get one without a date.
+            out = out.unionByName(emptied.select("ticker", "year"), allowMissingColumns=True)
+        self._replace(self._laid_out(out, self.history_parts, ["ticker", "date"]), name, self.history_parts)
+
+    def replace_tickers(self, silver: DataFrame) -> None:
+        """Replace the whole stored history of the tickers in ``silver``, years that it no longer has included."""
+        years = silver.select("ticker", F.year("date").alias("year")).distinct()
+        stored = self.silver().select("ticker", F.year("date").alias("year")).distinct()
+        gone = stored.join(years.select("ticker").distinct(), "ticker", "left_semi").join(years, ["ticker", "year"], "left_anti")
+        self.replace_silver(silver, materialize(gone))
 
     def replace_history(self, rows: DataFrame) -> None:
         out = rows.select(*BAR_COLUMNS).withColumn("year", F.year("date"))
@@ -207,10 +247,28 @@ class Lake:
         self._replace(self._laid_out(rows, MONTH_PARTS, ["file_key"]), "landings",
                       MONTH_PARTS + ["batch"])
 
-    def replace_gold_years(self, rows: DataFrame) -> None:
-        """Replace the gold year partitions present in ``rows``."""
-        out = rows.select(*GOLD_COLUMNS).withColumn("year", F.year("date"))
-        self._replace(self._laid_out(out, ["year"], ["ticker", "date"]), "gold", ["year"])
+    def replace_report(self, name: str, rows: DataFrame, date: Column | str = "date", count_by: str | None = None,
+                       counted: Sequence[str] = ()) -> DataFrame:
+        """Store ``rows`` under ``name`` by the year of ``date`` and read them back.
+
+        The rows for each value in ``counted`` of the column ``count_by`` are
+        counted while they are written, and the counts kept beside the report.
+        """
+        seen = Observation(name) if counted else None
+        out = rows.withColumn("_year", F.coalesce(F.year(date), F.lit(0)))
+        if seen is not None:
+            out = out.observe(seen, *[F.count_if(F.col(count_by) == v).alias(v) for v in counted])
+        self._replace(out, name, ["_year"])
+        if seen is not None:
+            counts = self.spark.createDataFrame([(name, k, seen.get[k]) for k in counted], COUNTS_SCHEMA)
+            self._replace(counts.coalesce(1), "counts", ["report"])
+        stored = T.StructType([*rows.schema.fields, T.StructField("_year", T.IntegerType())])
+        return self._read(name, stored, "parquet", "*.parquet").select(*rows.columns)
+
+    def counts(self, report: str) -> dict[str, int]:
+        """How many rows of each kind ``report`` had when it was last written."""
+        rows = self._read("counts", COUNTS_SCHEMA, "parquet", "*.parquet").filter(F.col("report") == report)
+        return {r.value: r.rows for r in rows.collect()}
 
 
 def day_parts_of_key() -> dict:

@@ -87,7 +87,7 @@ def rebuild_silver_years(lake: Lake, years: list[int]) -> None:
     bronze = bronze.withColumn("folder_date", folder).drop("year", "month", "day")
     firsts = lake_jobs.first_landing_per_bar(bronze).select(*BAR_COLUMNS)
     added = firsts.join(history.select("ticker", "date"), ["ticker", "date"], "left_anti")
-    lake.replace_silver_years(materialize(history.unionByName(added)))
+    lake.replace_silver(materialize(history.unionByName(added)))
 
 
 def start_raw_stream(spark: SparkSession, lake: Lake, source: str, checkpoint: str,
