@@ -128,13 +128,14 @@ def recompute_gold(lake: Lake, starts: DataFrame) -> None:
     history = lake.silver().join(small, "ticker")
     fresh = gold_metrics(history.select(*BAR_COLUMNS, "_start")).filter(F.col("date") >= F.col("_start"))
     first_year = starts.agg(F.min(F.year("_start"))).first()[0]
-    kept = lake.gold().filter(F.col("year") >= first_year).join(small, "ticker", "inner" if lake.by_ticker else "left")
+    stored = lake.gold().filter(F.col("year") >= first_year).join(small, "ticker", "inner" if lake.by_ticker else "left")
     if lake.by_ticker:
-        kept = kept.filter((F.col("year") == F.year("_start")) & (F.col("date") < F.col("_start")))
-    else:
-        kept = kept.filter(F.col("_start").isNull() | (F.col("date") < F.col("_start")))
+        stored = stored.filter(F.col("year") >= F.year("_start"))
+    kept = stored.filter(F.col("_start").isNull() | (F.col("date") < F.col("_start")))
     out = materialize(kept.select(*GOLD_COLUMNS).unionByName(fresh.select(*GOLD_COLUMNS)))
-    lake.replace_gold(out)
+    # What these partitions hold may be gone from silver altogether, so each is named as one to clear.
+    parts = materialize(stored.select(F.col("ticker") if lake.by_ticker else F.lit(None).cast("string").alias("ticker"), "year").distinct())
+    lake.replace_gold(out, parts)
 
 
 def refresh_gold(lake: Lake, tickers: DataFrame | None = None) -> None:

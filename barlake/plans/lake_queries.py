@@ -26,7 +26,7 @@ from barlake.plans.provider_queries import _ADJUSTED, _RUN_DATE_SQL, _rounded4,
 from barlake.operators.reports import filed_history
 from barlake.schemas import BAR_COLUMNS, BAR_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, RAW_SCHEMA
 from barlake.session import work_folder
-from barlake.sources.lake import Lake, latest_version, new_version, read_csv_gz, write_csv_gz
+from barlake.sources.lake import Lake, read_csv_gz, replace_files, write_csv_gz
 from barlake.sources.provider import latest_local_date
 from barlake.sources.tables import table
 
@@ -245,9 +245,9 @@ def export_extract_json(spark: SparkSession, folder: str, target: date | None =
     extracted = extract_day(tickers, provider, target, clock, source, version)
     folder = f"{out or work_folder(spark, 'snapshots')}/extract_{target:%Y%m%d}"
     ok = extracted.filter(F.col("status") == "ok").select(*BAR_COLUMNS)
-    ok.write.mode("errorifexists").option("timestampFormat", INSTANT_FORMAT).json(new_version(folder))
+    replace_files(spark, folder, ok.write.option("timestampFormat", INSTANT_FORMAT).json)
     return (spark.read.schema(BAR_SCHEMA).option("timestampFormat", INSTANT_FORMAT)
-            .option("pathGlobFilter", "*.json").json(latest_version(spark, folder)))
+            .option("pathGlobFilter", "*.json").json(folder))
 
 
 # -- sinks --------------------------------------------------------------------
@@ -307,7 +307,7 @@ def sink_raw_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_csv_gz(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Stored history written twice as gzip CSV (the second version replacing the first), read back."""
+    """Stored history written twice as gzip CSV (the second write replacing the first), read back."""
     path = out or work_folder(spark, "csv")
     stored = inputs.silver(spark, folder)
     write_csv_gz(stored, path)
@@ -324,7 +324,8 @@ def register_gold(lake: Lake, name: str = GOLD_TABLE) -> DataFrame:
     run has stored, and files of other kinds are passed over.
     """
     columns = ", ".join(GOLD_COLUMNS)
-    lake.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{lake.layer('gold')}/year=*/*.parquet`")
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{lake.layer('gold')}/year=*/*.parquet` "
+                   "WHERE date IS NOT NULL")
     return lake.spark.table(name)
 
 

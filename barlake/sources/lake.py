@@ -15,6 +15,7 @@ Layout under a root folder:
   silver and never rewritten by the jobs;
 * ``landings``: every raw record a stream has picked up, partitioned by the
   key's month and the micro-batch that brought it;
+* ``touched``: the tickers and years that each micro-batch changes;
 * reports under names of their own, partitioned by year, and their ``counts``.
 
 Replacing a day or a year uses dynamic partition overwrite, so other
@@ -25,9 +26,8 @@ can recompute it after the old files are gone.
 
 from __future__ import annotations
 
-import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -49,6 +49,8 @@ BRONZE_LAYER_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField("file_key"
 SILVER_LAYER_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
 GOLD_LAYER_SCHEMA = T.StructType(GOLD_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
 LANDINGS_SCHEMA = T.StructType(RAW_SCHEMA.fields + _DAY_PART_FIELDS[:2] + [T.StructField("batch", T.LongType())])
+TOUCHED_SCHEMA = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("year", T.IntegerType()),
+                               T.StructField("first_date", T.DateType()), T.StructField("batch", T.LongType())])
 COUNTS_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("value", T.StringType()),
                               T.StructField("rows", T.LongType())])
 QUARANTINE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("reason", T.StringType())]
@@ -218,11 +220,21 @@ class Lake:
         """Replace the gold partitions present in ``rows``; ``emptied`` names others (``ticker``, ``year``) to clear."""
         self._replace_history("gold", rows.select(*GOLD_COLUMNS), emptied)
 
+    def note_touched(self, bars: DataFrame, batch_id: int) -> DataFrame:
+        """Note the ``ticker``, ``year`` and ``first_date`` of ``bars`` for a batch, and return all noted for it so far."""
+        noted = self._read("touched", TOUCHED_SCHEMA, "parquet", "*.parquet").filter(F.col("batch") == batch_id)
+        fresh = bars.select("ticker", F.year("date").alias("year"), F.col("date").alias("first_date"))
+        touched = materialize(noted.select(*fresh.columns).unionByName(fresh).groupBy("ticker", "year")
+                              .agg(F.min("first_date").alias("first_date")))
+        self._replace(touched.withColumn("batch", F.lit(batch_id).cast("long")), "touched", ["batch"])
+        return touched
+
     def _replace_history(self, name: str, rows: DataFrame, emptied: DataFrame | None) -> None:
         out = rows.withColumn("year", F.year("date"))
         if emptied is not None:
-            # Overwriting only touches partitions that get a row, so these get one without a date.
-            out = out.unionByName(emptied.select("ticker", "year"), allowMissingColumns=True)
+            # Overwriting only touches partitions that get a row, so those left without any get one without a date.
+            gone = emptied.select("ticker", "year").join(out.select(*self.history_parts).distinct(), self.history_parts, "left_anti")
+            out = out.unionByName(gone.select("ticker", "year"), allowMissingColumns=True)
         self._replace(self._laid_out(out, self.history_parts, ["ticker", "date"]), name, self.history_parts)
 
     def replace_tickers(self, silver: DataFrame) -> None:
@@ -276,44 +288,44 @@ def day_parts_of_key() -> dict:
     return {"year": F.format_string("%04d", y), "month": m, "day": d}
 
 
-def new_version(path: str) -> str:
-    """A new version folder under ``path``; later versions sort after earlier ones."""
-    stamp = int(time.time() * 1000)
-    return f"{path.rstrip('/')}/version={stamp:014d}-{uuid.uuid4().hex[:8]}"
-
+def replace_files(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder, then show its part files in ``path`` in place of earlier ones.
 
-def latest_version(spark: SparkSession, path: str) -> str:
-    """The newest version folder under ``path`` whose write has ended."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
+    Nothing is deleted: earlier part files move to a folder whose name begins
+    with ``_``, which readers pass over.  A write that fails changes nothing.
+    """
+    name = uuid.uuid4().hex[:12]
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root, staged, old = folder(path), folder(path, f"_new-{name}"), folder(path, f"_replaced-{name}")
+    write(staged.toString())
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()
-             and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    versions = sorted(n for n in names if n.startswith("version="))
-    if not versions:
-        raise FileNotFoundError(f"no version written under {path}")
-    return f"{path.rstrip('/')}/{versions[-1]}"
-
-
-def write_csv_gz(df: DataFrame, path: str) -> str:
-    """Gzip-compressed UTF-8 CSV with one header line, replacing what readers of ``path`` see.
-
-    Each write goes to a new version folder under ``path`` and earlier
-    versions are left in place, so nothing under the caller's folder is
-    deleted.  NULL is written as an empty field and an empty string as ``""``;
-    white space around text is kept.  Fields with commas, quotes
-    or line breaks are quoted and quotes doubled, as common CSV readers
-    expect.  Returns the version folder written.
+
+    def move(source, target) -> None:
+        for status in fs.listStatus(source):
+            if status.isFile() and status.getPath().getName().startswith("part-"):
+                if not fs.rename(status.getPath(), folder(target, status.getPath().getName())):
+                    raise OSError(f"can't move {status.getPath()} to {target}")
+
+    fs.mkdirs(old)
+    move(root, old)
+    move(staged, root)
+
+
+def write_csv_gz(df: DataFrame, path: str) -> None:
+    """Gzip-compressed UTF-8 CSV with one header line, replacing what an earlier write left in ``path``.
+
+    NULL is written as an empty field and an empty string as ``""``; white
+    space around text is kept.  Fields with commas, quotes or line breaks are
+    quoted and quotes doubled, as common CSV readers expect.
     """
-    target = new_version(path)
-    (df.write.mode("errorifexists").option("header", True).option("compression", "gzip").option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("encoding", "UTF-8").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(target))
-    return target
+    out = (df.write.mode("errorifexists").option("header", True).option("compression", "gzip").option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("encoding", "UTF-8").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+    replace_files(df.sparkSession, path, out.csv)
 
 
 def read_csv_gz(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The latest version written under ``path`` by ``write_csv_gz``."""
+    """What ``write_csv_gz`` last wrote to ``path``."""
     return (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
             .option("pathGlobFilter", "*.csv.gz").option("nullValue", "\u0000").option("emptyValue", "")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(latest_version(spark, path)))
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))

@@ -16,8 +16,12 @@ micro-batches:
    pairs the history lacks, the bronze row of the earliest day and smallest
    key; stored rows always win;
 4. gold is recomputed for the tickers the batch touched, from their earliest
-   touched date on, and for any silver row gold still lacks (which catches
-   gold up after a failure between the silver and gold writes).
+   touched date on.
+
+Which tickers and years a batch touches is noted under ``touched`` before the
+first layer changes.  After a failure the stream repeats the batch, and the note
+still names bars that the failed attempt has already taken out of bronze, so
+silver and gold catch up without being compared as a whole.
 
 There is no watermark: a bar landing days late is still merged and the
 indicators after it are recomputed.  The state a batch reads is bounded by
@@ -29,7 +33,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators.bronze import type_records
+from barlake.operators.bronze import rejected_records, type_records
 from barlake.operators.dedup import current_raw, keep_first
 from barlake.plans import lake_jobs
 from barlake.schemas import BAR_COLUMNS, RAW_SCHEMA
@@ -49,34 +53,32 @@ def apply_landings(lake: Lake, records: DataFrame, batch_id: int) -> None:
     day_rows = (landed.filter(in_partitions(MONTH_PARTS, months))
                 .select(*RAW_SCHEMA.fieldNames()).withColumns(day_parts_of_key())
                 .filter(in_partitions(DAY_PARTS, days)))
-    typed = type_records(current_raw(day_rows.select(*RAW_SCHEMA.fieldNames())))
-    typed = materialize(typed)
-
-    rejected = typed.filter(~F.col("ok")).select(*RAW_SCHEMA.fieldNames(), "reason")
+    current = materialize(current_raw(day_rows.select(*RAW_SCHEMA.fieldNames())))
+    rejected = rejected_records(current)
     if not rejected.isEmpty():
         lake.quarantine_records(rejected)
 
-    old_bronze = materialize(
-        lake.bronze().filter(in_partitions(DAY_PARTS, days)).select("ticker", "date"))
-    bronze = keep_first(typed.filter(F.col("ok")).select(*BAR_COLUMNS, "file_key", "folder_date"),
-                        ["folder_date", "ticker", "date"], ["file_key"])
-    bronze = materialize(bronze)
-    starts = materialize(old_bronze.unionByName(bronze.select("ticker", "date"))
-                         .groupBy("ticker").agg(F.min("date").alias("_start")))
+    typed = type_records(current)
+    old_bronze = lake.bronze().filter(in_partitions(DAY_PARTS, days)).select("ticker", "date")
+    bronze = materialize(keep_first(typed.filter(F.col("ok")).select(*BAR_COLUMNS, "file_key", "folder_date"),
+                                    ["folder_date", "ticker", "date"], ["file_key"]))
+    touched = lake.note_touched(old_bronze.unionByName(bronze.select("ticker", "date")), batch_id)
     # A day that has no good record left gets a row without a ticker, which replaces its earlier bars.
     empty = typed.groupBy("folder_date").agg(F.max("ok").alias("any"), F.min("file_key").alias("file_key")).filter("not any")
     nothing = [F.lit(None).cast(bronze.schema[c].dataType).alias(c) for c in BAR_COLUMNS]
     lake.replace_bronze(bronze.select(*BAR_COLUMNS, "file_key").unionByName(empty.select(*nothing, "file_key")))
 
-    years = [r[0] for r in old_bronze.unionByName(bronze.select("ticker", "date"))
-             .select(F.year("date")).distinct().collect()]
+    years = [r[0] for r in touched.select("year").distinct().collect()]
     if years:
         rebuild_silver_years(lake, years)
-    lake_jobs.recompute_gold(lake, starts.unionByName(lake_jobs.missing_from_gold(lake)))
+    lake_jobs.recompute_gold(lake, touched.select("ticker", F.col("first_date").alias("_start")))
 
 
 def rebuild_silver_years(lake: Lake, years: list[int]) -> None:
-    """Silver of ``years``: stored history plus bronze pairs it lacks, first day winning."""
+    """Silver of ``years``: stored history plus bronze pairs it lacks, first day winning.
+
+    A year may have lost its last bar, so each is named as one to clear.
+    """
     in_years = F.lit(False)
     for y in years:
         in_years = in_years | ((F.col("date") >= F.lit(f"{y:04d}-01-01").cast("date"))
@@ -87,7 +89,8 @@ def rebuild_silver_years(lake: Lake, years: list[int]) -> None:
     bronze = bronze.withColumn("folder_date", folder).drop("year", "month", "day")
     firsts = lake_jobs.first_landing_per_bar(bronze).select(*BAR_COLUMNS)
     added = firsts.join(history.select("ticker", "date"), ["ticker", "date"], "left_anti")
-    lake.replace_silver(materialize(history.unionByName(added)))
+    emptied = lake.spark.createDataFrame([(None, y) for y in years], "ticker string, year int")
+    lake.replace_silver(materialize(history.unionByName(added)), emptied)
 
 
 def start_raw_stream(spark: SparkSession, lake: Lake, source: str, checkpoint: str,

@@ -134,4 +134,7 @@ def test_gold_table_shows_later_runs(spark, scratch):
     before = spark.table("gold_for_test").count()
     lake_jobs.transform_day(lake, spark.createDataFrame([_raw("AAA", DAY0, 50.0)], RAW_SCHEMA), DAY0)
     assert spark.table("gold_for_test").columns == GOLD_COLUMNS
+    for other in ("notes.csv", "year=2024/notes.csv"):  # files of other kinds don't matter
+        with open(f"{scratch}/lake/gold/{other}", "w") as f:
+            f.write("not,a,table")
     assert spark.sql("SELECT * FROM gold_for_test").count() == before + 1

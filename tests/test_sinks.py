@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import glob
-import os
 
 import duckdb
+import pytest
+from pyspark.sql import functions as F
 
 from barlake.schemas import BAR_SCHEMA, RAW_SCHEMA
-from barlake.sources.lake import Lake, latest_version, read_csv_gz, write_csv_gz
+from barlake.sources.lake import Lake, read_csv_gz, write_csv_gz
 
 ODD_TEXT = ['a,b', ' say "hi"  ', 'Zürich Ærø', '', None, 'line\nbreak']
 
@@ -30,10 +30,9 @@ def test_csv_gz_round_trips_and_replaces(spark, scratch):
     want = [r.asDict() for r in bars.collect()]
     assert sorted([r.asDict() for r in back.collect()], key=lambda d: d["ticker"]) == sorted(
         want, key=lambda d: d["ticker"])
-    latest = latest_version(spark, path)
-    assert glob.glob(f"{latest}/*.csv.gz") and len(glob.glob(f"{path}/version=*")) == 2
+    assert spark.read.csv(path, header=True, multiLine=True, escape='"').count() == 6  # any reader of the folder sees one version
     with_duckdb = duckdb.sql(
-        f"SELECT ticker, source FROM read_csv('{latest}/*.csv.gz', header=true, all_varchar=true, quote='\"', "
+        f"SELECT ticker, source FROM read_csv('{path}/*.csv.gz', header=true, all_varchar=true, quote='\"', "
         "escape='\"')").fetchall()
     assert sorted(with_duckdb, key=lambda r: r[0]) == sorted(
         [(r.ticker, r.source if r.source != "" else None) for r in bars.collect()], key=lambda r: r[0])
@@ -42,7 +41,8 @@ def test_csv_gz_round_trips_and_replaces(spark, scratch):
 def test_an_unfinished_write_hides_nothing(spark, scratch):
     path = f"{scratch}/csv"
     write_csv_gz(_bars(spark), path)
-    os.makedirs(f"{path}/version=99999999999999-unfinished")
+    with pytest.raises(Exception, match="too late"):
+        write_csv_gz(_bars(spark).select(F.raise_error(F.lit("too late")).cast("string").alias("x")), path)
     assert read_csv_gz(spark, path, BAR_SCHEMA).count() == 6
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators.alarms import error_alarm
@@ -71,6 +72,42 @@ def test_raw_stream_matches_batch_and_late_bar_updates_gold(spark, scratch):
     assert gold == sorted(tuple(r) for r in gold_metrics(silver).select(*GOLD_COLUMNS).collect())
 
 
+def _stream(spark, lake, folder, chunks):
+    for chunk in chunks:
+        spark.createDataFrame(chunk, RAW_SCHEMA).write.mode("append").parquet(f"{folder}-landing")
+        _run(start_raw_stream(spark, lake, f"{folder}-landing", f"{folder}-checkpoint"))
+
+
+def test_a_correction_can_empty_a_year(spark, scratch):
+    new_year = dt.date(2025, 1, 2)
+    rows = [_raw("AAA", dt.date(2024, 3, 1), 40.0), _raw("AAA", new_year, 41.0),
+            _raw("AAA", new_year, 41.0, landed="2025-03-06T00:00:00Z", volume="abc")]  # the year's only bar no longer types
+    for name, chunks in (("one", [rows]), ("many", [rows[:2], rows[2:]])):
+        lake = Lake(spark, f"{scratch}/{name}")
+        start_lake(lake, _history(spark, "AAA", 35))
+        _stream(spark, lake, f"{scratch}/{name}", chunks)
+        assert lake.silver().count() == lake.gold().count() == 36
+        assert lake.silver().filter(F.year("date") == 2025).count() == 0
+        assert [r.volume for r in lake.quarantine().collect()] == ["abc"]
+
+
+def test_a_repeated_batch_catches_gold_up(spark, scratch, monkeypatch):
+    """The failed attempt has taken the bar out of bronze and silver; the next one still takes it out of gold."""
+    day = dt.date(2024, 3, 1)
+    lake = Lake(spark, f"{scratch}/lake")
+    start_lake(lake, _history(spark, "AAA", 35))
+    _stream(spark, lake, f"{scratch}/lake", [[_raw("AAA", day, 40.0), _raw("BBB", day, 7.0)]])
+    correction = [_raw("AAA", day, 40.0, landed="2024-03-09T00:00:00Z", volume=None)]
+    with monkeypatch.context() as broken:
+        broken.setattr(Lake, "replace_gold", lambda *_: (_ for _ in ()).throw(OSError("storage is away")))
+        with pytest.raises(Exception, match="storage is away"):
+            _stream(spark, lake, f"{scratch}/lake", [correction])
+    assert (lake.silver().count(), lake.gold().count()) == (36, 37)
+    _run(start_raw_stream(spark, lake, f"{scratch}/lake-landing", f"{scratch}/lake-checkpoint"))
+    assert sorted(map(str, lake.gold().select(*GOLD_COLUMNS).collect())) == sorted(
+        map(str, gold_metrics(lake.silver()).select(*GOLD_COLUMNS).collect()))
+
+
 def test_result_does_not_depend_on_batches(spark, scratch):
     day = [dt.date(2024, 3, 1) + dt.timedelta(days=i) for i in range(3)]
     rows = [_raw("AAA", day[0], 40.0), _raw("AAA", day[1], 41.0), _raw("BBB", day[1], 9.0),
