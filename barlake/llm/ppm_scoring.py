@@ -7,9 +7,14 @@ no longer count.  A symbol's probability depends only on it and the five bytes
 before, its phrase.  So each distinct phrase of the scored texts gets its
 probability once, and a text's code length is a sum over its phrases.
 
-Neither phrases nor tokens have a bound.  The most frequent are broadcast; the
-rest of each text's meet their values in a join, and sums per text are what
-moves on.
+Neither phrases nor tokens have a bound.  Those that make up a fixed share of
+all occurrences are broadcast, so their number is bounded whatever the size of
+the corpus; the rest, about as large a part of any corpus, meet their values in
+a join.  Only the text's number and the key go there; the sums over a text's
+frequent phrases and tokens wait aside.
+
+Repeated rows are scored each on its own, also where rows share an id but not a
+text.
 """
 
 from __future__ import annotations
@@ -27,8 +32,9 @@ from barlake.sources.lake import materialize
 
 #: Bytes of context.
 DEPTH = 5
-#: Most tokens, and most phrases, that are broadcast with their values, at 16 bytes each.
-BROADCAST_TOKENS = 2_000_000
+#: A token or phrase is broadcast with its value if at least one in so many occurrences is its own.  So there are never
+#: more than this, at 16 bytes each; word frequencies fall so steeply that a tenth is usual.
+BROADCAST_SHARE = 16_000_000
 #: Distinct tokens, or phrases, that a counting task holds before it passes them on.
 HELD_TOKENS = 2_000_000
 #: The byte after each text, which UTF-8 never uses; it also fills the context at a text's start.
@@ -209,19 +215,13 @@ class Frequent:
         return np.where(self.keys[at] == keys, self.values[at], 0)
 
 
-def frequent(tokens: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
-    """``tokens`` (key, n) split into those frequent enough that at most ``most`` are, and the rest."""
-    level = F.floor(F.log2("n")).cast("int")
-    least, held = 0, 0
-    for row in tokens.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        held += row["count"]
-        if held > most:
-            least = 2 ** (row.level + 1)
-            break
+def frequent(tokens: DataFrame, one_in: int) -> tuple[DataFrame, DataFrame]:
+    """``tokens`` (key, n) split into those that make up at least one in ``one_in`` of all occurrences, and the rest."""
+    least = (tokens.agg(F.sum("n")).first()[0] or 0) / one_in
     return tokens.filter(F.col("n") >= least), tokens.filter(F.col("n") < least)
 
 
-def score_documents(docs: DataFrame, training: DataFrame, broadcast_tokens: int = BROADCAST_TOKENS) -> DataFrame:
+def score_documents(docs: DataFrame, training: DataFrame, one_in: int = BROADCAST_SHARE) -> DataFrame:
     """Scores of each text in ``docs`` (doc_id, text) by what the texts of ``training`` hold.
 
     Returns doc_id, n_tokens, n_known (tokens that training has), train_tokens,
@@ -238,9 +238,9 @@ def score_documents(docs: DataFrame, training: DataFrame, broadcast_tokens: int
     total, distinct = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = tokens.filter(F.col("key") == END_TOKEN).first()
     closed = ends.n if ends else 0
-    common, rare = frequent(tokens, broadcast_tokens)
+    common, rare = frequent(tokens, one_in)
     phrases = materialize(phrase_values(counts.filter("kind = 's'").select("key", "n"), corpus_counts(docs, "s").select("key", "n")))
-    usual, unusual = frequent(phrases, broadcast_tokens)
+    usual, unusual = frequent(phrases, one_in)
     arrays = lambda df, *names: [x.to_numpy() for x in df.select(*names).toArrow().columns]
     model = spark.sparkContext.broadcast((Frequent(*arrays(usual, "key", "value")), Frequent(*arrays(common, "key", "n"))))
 
@@ -263,21 +263,16 @@ def score_documents(docs: DataFrame, training: DataFrame, broadcast_tokens: int
                 "phrases": pa.ListArray.from_arrays(pa.array(begun), pa.array(codes[missing] << 2 | 2))}
 
     kinds = "n_tokens long, n_known long, base double, score double, rest array<long>, phrases array<long>"
-    each = annotate(docs.select("doc_id", "text"), found, kinds).select("row.doc_id", "found.*")
-    # Tokens have odd keys, and phrases those that leave 2 when divided by 4.  A multiple of 4 in every list marks the
-    # row: it meets nothing, and counts rows that are alike.
-    marker = F.shiftleft(F.xxhash64("doc_id"), 2)
+    each = materialize(annotate(docs.select("doc_id", "text"), found, kinds).select(
+        F.monotonically_increasing_id().alias("at"), "row.doc_id", "found.*"))
+    # Tokens have odd keys, and phrases those that leave 2 when divided by 4.
     values = rare.select("key", "n", F.lit(0.0).alias("value")).union(
         unusual.select(F.shiftleft("key", 2).bitwiseOR(2), F.lit(None).cast("long"), "value"))
-    rest = each.withColumn("key", F.explode(F.concat("rest", "phrases", F.array(marker)))).drop("rest", "phrases").join(
-        values, "key", "left")
-    same = F.sum((F.col("key").bitwiseAND(3) == 0).cast("long"))
-    summed = rest.groupBy("doc_id", "n_tokens", "n_known", "base", "score").agg(
-        same.alias("rows"), (F.count("n") / same).cast("long").alias("more"),
-        (F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)) / same).alias("more_base"),
-        (F.sum(F.coalesce("value", F.lit(0.0))) / same).alias("more_score"))
-    return summed.withColumn("_", F.explode(F.sequence(F.lit(1), "rows"))).select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.col("more")).alias("n_known"),
+    rest = each.select("at", F.explode(F.concat("rest", "phrases")).alias("key")).join(values, "key").groupBy("at").agg(
+        F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_base"), F.sum("value").alias("more_score"))
+    none = F.lit(0.0)
+    return each.drop("rest", "phrases").join(rest, "at", "left").select(
+        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.col("more_base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
-         ).alias("base_score"), (F.col("score") + F.col("more_score")).alias("score"))
+        (F.col("base") + F.coalesce("more_base", none) - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
+         ).alias("base_score"), (F.col("score") + F.coalesce("more_score", none)).alias("score"))

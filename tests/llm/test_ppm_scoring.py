@@ -68,6 +68,15 @@ def test_model_prefers_text_like_its_training(documents):
     assert got[0] > got[1] / 2
 
 
+@pytest.mark.parametrize("one_in", [1, 1_000_000])
+def test_rows_that_share_an_id_keep_their_own_scores(documents, one_in):
+    """Whether words are looked up by the join (none is the whole of the corpus) or broadcast."""
+    training = documents(["aa bb cc"] * 3)
+    got = sorted(p.score_documents(documents([(7, "aa bb"), (7, "zz"), (7, "zz")]), training, one_in).collect())
+    assert [(r.doc_id, r.n_tokens, r.n_known) for r in got] == [(7, 2, 1), (7, 2, 1), (7, 3, 3)]
+    assert got[0] == got[1] and got[0].score != got[2].score
+
+
 def test_nothing_to_learn_from(documents):
     got = p.score_documents(documents(["a b", None]), documents([])).orderBy("doc_id").collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in got] == [(3, 0, 0, 0.0), (1, 0, 0, 0.0)]
