@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from barlake.functions.keys import folder_date
 from barlake.operators import market, raw_history, readjust
 from barlake.operators.bronze import rejected_records
 from barlake.operators.dedup import current_raw
@@ -144,7 +145,7 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake(spark, work_folder(spark, "reconciliation"))
     found = lake.replace_report("reconciliation", raw_history.reconcile(inputs.silver(spark, folder), raw),
                                 count_by="status", counted=raw_history.STATUSES)
-    lake.quarantine_records(rejected_records(current_raw(raw)))
+    lake.replace_report("rejected", rejected_records(current_raw(raw)), folder_date(F.col("file_key")))
     return found
 
 

@@ -93,25 +93,23 @@ def first_landing_per_bar(batches: DataFrame) -> DataFrame:
 
 
 def insert_new(lake: Lake, batches: DataFrame) -> None:
-    """Append to silver the (ticker, date) pairs it does not hold yet."""
-    stored = lake.silver().select("ticker", "date")
-    new = first_landing_per_bar(batches).join(stored, ["ticker", "date"], "left_anti").select(*BAR_COLUMNS)
-    new = materialize(new)
+    """Append to silver the (ticker, date) pairs it does not hold yet; only the batch's years are compared."""
+    bars = materialize(first_landing_per_bar(batches))
+    years = [r[0] for r in bars.select(F.year("date")).distinct().collect()]
+    new = materialize(bars.join(lake.silver(years).select("ticker", "date"), ["ticker", "date"], "left_anti").select(*BAR_COLUMNS))
     if not new.isEmpty():
         lake.append_silver(new)
 
 
-def missing_from_gold(lake: Lake, tickers: DataFrame | None = None) -> DataFrame:
+def missing_from_gold(silver: DataFrame, gold: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
     """Per ticker, the earliest silver date that gold lacks (``ticker``, ``_start``)."""
-    silver = lake.silver()
     if tickers is not None:
         silver = silver.join(broadcast_if_small(tickers.select("ticker").distinct()), "ticker", "left_semi")
-    gold = lake.gold().select("ticker", "date")
-    missing = silver.select("ticker", "date").join(gold, ["ticker", "date"], "left_anti")
+    missing = silver.select("ticker", "date").join(gold.select("ticker", "date"), ["ticker", "date"], "left_anti")
     return missing.groupBy("ticker").agg(F.min("date").alias("_start"))
 
 
-def recompute_gold(lake: Lake, starts: DataFrame) -> None:
+def recompute_gold(lake: Lake, starts: DataFrame, silver: DataFrame | None = None, gold: DataFrame | None = None) -> None:
     """Recompute each ticker's gold rows dated on or after its ``_start``.
 
     Rows before the start keep their indicators (a row's indicators depend
@@ -125,10 +123,10 @@ def recompute_gold(lake: Lake, starts: DataFrame) -> None:
     if starts.isEmpty():
         return
     small = broadcast_if_small(starts)
-    history = lake.silver().join(small, "ticker")
+    history = (silver or lake.silver()).join(small, "ticker")
     fresh = gold_metrics(history.select(*BAR_COLUMNS, "_start")).filter(F.col("date") >= F.col("_start"))
     first_year = starts.agg(F.min(F.year("_start"))).first()[0]
-    stored = lake.gold().filter(F.col("year") >= first_year).join(small, "ticker", "inner" if lake.by_ticker else "left")
+    stored = (gold or lake.gold()).filter(F.col("year") >= first_year).join(small, "ticker", "inner" if lake.by_ticker else "left")
     if lake.by_ticker:
         stored = stored.filter(F.col("year") >= F.year("_start"))
     kept = stored.filter(F.col("_start").isNull() | (F.col("date") < F.col("_start")))
@@ -144,7 +142,8 @@ def refresh_gold(lake: Lake, tickers: DataFrame | None = None) -> None:
     Driven by the silver rows gold lacks, so a retry after a failure between
     the silver and gold writes catches gold up.
     """
-    recompute_gold(lake, missing_from_gold(lake, tickers))
+    silver, gold = lake.silver(), lake.gold()  # the files are listed once
+    recompute_gold(lake, missing_from_gold(silver, gold, tickers), silver, gold)
 
 
 def gold_of(lake: Lake, tickers: DataFrame | None) -> DataFrame:

@@ -136,8 +136,10 @@ class Lake:
         # A day whose records all fail typing holds one row without a ticker.
         return self._read("bronze", BRONZE_LAYER_SCHEMA, "parquet", "*.parquet").filter("ticker is not null")
 
-    def silver(self) -> DataFrame:
-        return self._filed("silver", SILVER_LAYER_SCHEMA).select(*BAR_COLUMNS)
+    def silver(self, years: Sequence[int] | None = None) -> DataFrame:
+        """Stored bars; with ``years``, only files of those years are read."""
+        rows = self._filed("silver", SILVER_LAYER_SCHEMA)
+        return (rows if years is None else rows.filter(F.col("year").isin(list(years)))).select(*BAR_COLUMNS)
 
     def gold(self) -> DataFrame:
         return self._filed("gold", GOLD_LAYER_SCHEMA).select(*GOLD_LAYER_SCHEMA.fieldNames())
