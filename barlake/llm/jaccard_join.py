@@ -9,8 +9,9 @@ out many at a time; at the leaves the count is exact.
 
 A pair at the threshold meets in none of the groups with probability below
 1e-7, a closer pair far more rarely.  Equal sets are one leaf.  A first round
-links each group's members to each other in parts of a bounded size; the
-second compares only texts that are still in different components.
+links each group's members to its smallest id in parts of a bounded size; the
+second compares only texts that are still in different components, again in
+bounded parts, however many unlike texts have a key in common.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ SHINGLE = 5
 SIMILARITY = 75
 #: Minimum hashes that a group key joins, and group keys of each set; the first round uses the first few.
 ROWS, BANDS, FIRST_BANDS = 3, 32, 4
-#: Members of a group that one tree holds, apart from those that must meet all others.
+#: Members of a group in one block; a tree holds two blocks.
 PART = 1_000
 #: Bytes of bitmaps compared at a time.
 COMPARED_BYTES = 16 << 20
@@ -185,12 +186,23 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _parts(members: DataFrame) -> DataFrame:
-    """Members split into parts of some ``PART``, with those marked ``everywhere`` in each part of their group."""
-    count = F.ceil(F.col("others") / PART).cast("int")
-    own = F.array(F.pmod(F.xxhash64("id"), F.greatest(count, F.lit(1))).cast("int"))
-    every = F.sequence(F.lit(0), F.greatest(count, F.lit(1)) - 1)
-    part = F.explode(F.when(F.col("everywhere"), every).otherwise(own))
-    return members.select("key", "id", "component", part.alias("k")).select(
+    """Members split into parts of about two ``PART`` at most, so that each ``loose`` one meets all others of its group.
+
+    Both the loose members and the rest are cut into blocks.  A part is a block
+    of each, or two blocks of loose members.  ``count`` and ``n_loose`` are the
+    sizes of the member's group.
+    """
+    blocks = lambda n: F.greatest(F.ceil(n / PART), F.lit(1)).cast("int")
+    fixed, loose = blocks(F.col("count") - F.col("n_loose")), blocks(F.col("n_loose"))
+    own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    upto = lambda n: F.sequence(F.lit(0), n - 1)
+    part = lambda kind, x, y: F.struct(F.lit(kind).alias("kind"), x.alias("x"), y.alias("y"))
+    meets_fixed = F.transform(upto(fixed), lambda k: part(0, k, own(loose)))
+    meets_loose = F.transform(F.filter(upto(loose), lambda k: k != own(loose)),
+                              lambda k: part(1, F.least(k, own(loose)), F.greatest(k, own(loose))))
+    meets = F.when(F.col("loose"), F.concat(meets_fixed, meets_loose)).otherwise(
+        F.transform(upto(loose), lambda k: part(0, own(fixed), k)))
+    return members.select("key", "id", "component", F.explode(meets).alias("k")).select(
         F.struct("key", "k").alias("part"), "id", "component")
 
 
@@ -208,21 +220,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.any_value("keys").alias("keys")))
     keys = classes.select("id", F.posexplode("keys").alias("band", "key"))
     groups = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"),
-                                     (F.count("*") - 1).alias("others")).filter("low < high")
+                                     F.count("*").alias("count")).filter("low < high")
     keys = materialize(keys.join(groups, "key"))
     alike = docs.select("doc_id", "text").join(keys.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     found = annotate(alike, lambda texts: {"set": [s.tobytes() for s in shingle_sets(texts)]}, "set binary")
     sets = materialize(found.select(F.col("row.doc_id").alias("id"), "found.set").filter("length(set) > 0"))
 
     first = keys.filter(F.col("band") < FIRST_BANDS).withColumns(
-        {"component": F.col("id"), "everywhere": F.col("id") == F.col("low")})
+        {"component": F.col("id"), "loose": F.col("id") == F.col("low"), "n_loose": F.lit(1)})
     links = materialize(tree_links(_parts(first), sets))
     joined = components(links)
     keys = keys.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     main = keys.groupBy("key", "component").count().groupBy("key").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("kinds"))
-    apart = keys.drop("everywhere").join(main.filter("kinds > 1"), "key").withColumn(
-        "everywhere", F.col("component") != F.col("main"))
+        F.max_by("component", F.struct("count", "component")).alias("main"), (F.sum("count") - F.max("count")).alias("n_loose"))
+    apart = keys.join(main.filter("n_loose > 0"), "key").withColumn("loose", F.col("component") != F.col("main"))
     more = tree_links(_parts(apart), sets)
     joined = components(links.union(more))
     labels = classes.select("digest", "id").join(joined, "id", "left").select(

@@ -49,6 +49,31 @@ def test_components_equal_all_pairs(documents, monkeypatch, part):
     assert [got[i] for i in range(len(texts))] == all_pairs(texts)
 
 
+def test_unlike_texts_with_one_key_meet_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(j, "PART", 50)
+    loose = [(1, i, i, True, 1001, 1000) for i in range(1, 1001)] + [(1, 0, 0, False, 1001, 1000)]
+    few = [(2, i, 5, False, 400, 2) for i in range(398)] + [(2, 1000 + i, i, True, 400, 2) for i in range(2)]
+    members = spark.createDataFrame(loose + few, "key long, id long, component long, loose boolean, count long, n_loose long")
+    parts = {}
+    for r in j._parts(members).collect():
+        parts.setdefault(r.part, set()).add(r.id)
+    assert max(map(len, parts.values())) < 4 * 50  # two blocks, unevenly filled
+    met = {(part.key, a, b) for part, ids in parts.items() for a in ids for b in ids}
+    assert all((1, a, b) in met for a in range(1001) for b in range(1001))
+    assert all((2, 1000 + i, b) in met for i in range(2) for b in [*range(398), 1000, 1001])
+
+
+def test_pages_of_one_template_equal_all_pairs(documents, monkeypatch):
+    """Half of each page is the same, so many unlike pages share keys."""
+    monkeypatch.setattr(j, "PART", 8)
+    draw = random.Random(4)
+    template = " ".join(f"menu{i}" for i in range(60))
+    texts = [f"{template} {' '.join(str(draw.randint(0, 10**6)) for _ in range(40))}" for _ in range(250)]
+    texts += [t + " more" for t in texts[:40]]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in j.similar_documents(documents(texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == all_pairs(texts)
+
+
 def test_tree_finds_every_link():
     draw = np.random.default_rng(1)
     base = [np.unique(draw.integers(0, 400, 60).astype(np.uint64)) for _ in range(6)]
