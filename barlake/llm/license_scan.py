@@ -17,19 +17,26 @@ from barlake.llm.arrow_text import ALPHANUMERIC, Words, annotate, shingles, spli
 
 LEAST_DICE = 0.8
 
+_GNU_NOTICE = "This work is licensed under the GNU {0}General Public License, version {1}."
+#: The GNU licences by the word before "General" and their versions.
+GNU = {"AGPL-3.0": ("Affero ", "3"), "GPL-1.0": ("", "1"), "GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.0": ("Library ", "2"),
+       "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3")}
+#: Creative Commons licences by what they ask for, each in versions 2.0 to 4.0.
+CREATIVE_COMMONS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+
 #: Short notices by which texts state their licence.
 TEMPLATES = {
     "All rights reserved": "All rights reserved.",
+    "Apache-1.1": "Licensed under the Apache License, Version 1.1.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "BSD-2-Clause": "Released under the 2-Clause BSD License.",
     "BSD-3-Clause": "Released under the 3-Clause BSD License.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "ISC": "Released under the ISC License.",
     "MIT": "Released under the MIT License.",
+    "MPL-1.1": "Licensed under the Mozilla Public License, Version 1.1.",
     "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0.",
+    **{name: _GNU_NOTICE.format(*words) for name, words in GNU.items()},
+    **{f"CC-{terms}-{version}": f"Licensed under CC {terms} {version}." for terms in CREATIVE_COMMONS for version in ("2.0", "2.5", "3.0", "4.0")},
 }
 
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public
@@ -57,15 +64,13 @@ under the License.""",
     "BSD-2-Clause": _BSD.format(""),
     "BSD-3-Clause": _BSD.format("""3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
 promote products derived from this software without specific prior written permission. """),
-    "GPL-2.0": _GNU.format("", "2"),
-    "GPL-3.0": _GNU.format("", "3"),
+    **{name: _GNU.format(*words) for name, words in GNU.items()},
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
 provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE
 AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO
 EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING
 FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
 CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
-    "LGPL-3.0": _GNU.format("Lesser ", "3"),
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
 files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,
 merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to

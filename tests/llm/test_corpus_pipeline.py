@@ -34,3 +34,15 @@ def test_texts_stay_when_no_language_is_named(spark, documents):
     docs = documents(["some words", "12 34", None, "слово"]).withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.in_known_language(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 3]
+
+
+def test_predicted_languages_decide_what_stays(spark, documents):
+    draw = random.Random(3)
+    text = lambda letters: " ".join("".join(draw.choice(letters) for _ in range(6)) for _ in range(40))
+    texts = [text("abcde") for _ in range(40)] + [text("vwxyz") for _ in range(40)]
+    named = F.when(F.col("doc_id") % 10 == 0, None).when(F.col("doc_id") < 40, "first").otherwise("second")
+    docs = documents(texts).withColumn("lang", named)
+    filled = {r.doc_id: r.lang for r in corpus_pipeline.in_known_language(spark, docs, "").collect()}
+    assert filled == {i: "first" if i < 40 else "second" for i in range(80)}
+    kept = corpus_pipeline.in_known_language(spark, docs, "", ["second"])
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(40, 80))

@@ -34,6 +34,15 @@ def test_notices_are_found_across_and_within_lines(documents):
         0: [], 1: [(2, "MIT")], 2: [(2, "BSD-3-Clause")], 3: [(2, "MIT")], 4: [(0, "All rights reserved")], 5: [(3, "GPL-3.0")], 6: []}
 
 
+def test_neighbouring_licences_keep_their_names(documents):
+    """Versions and kinds of one licence differ in a word or two."""
+    names = sorted({*s.TEMPLATES, *s.TEXTS})
+    texts = [(k, (s.TEMPLATES if n in s.TEMPLATES else s.TEXTS)[n]) for k, n in enumerate(names)]
+    texts += [(100 + k, "Some prose first.\n" + s.TEXTS[n]) for k, n in enumerate(names) if n in s.TEXTS]
+    for r in s.scan_licenses(documents(texts)).select("row.doc_id", "found.notices").collect():
+        assert [n.license for n in r.notices] == [names[r.doc_id % 100]]
+
+
 @pytest.mark.parametrize("least", [0.5, 0.8, 1.0])
 def test_size_bounds_lose_nothing(least):
     names = sorted(s.TEMPLATES)
