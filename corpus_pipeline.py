@@ -6,6 +6,8 @@ of ``documents``; the last returns token ids.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,18 @@ from barlake.sources.lake import materialize
 from barlake.sources.tables import table
 
 
-def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language; those without any letter go, and only those if ``docs`` names no language to learn."""
+def in_known_language(spark: SparkSession, docs: DataFrame, folder: str, languages: Collection[str] | None = None) -> DataFrame:
+    """Documents found to be in one of ``languages`` (default: any that ``docs`` names), and ``lang`` filled where it is missing.
+
+    A text without any letter is in none.  If ``docs`` names no language to learn, only such texts go.
+    """
     network = language_id.learn(docs)
     if not network.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, network)
-    return found.filter(F.col("found.lang") != language_id.UNKNOWN).select("row.*")
+    wanted = F.col("found.lang").isin(list(network.languages if languages is None else languages))
+    filled = F.coalesce("row.lang", "found.lang").alias("lang")
+    return found.filter(wanted).select(*[filled if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
