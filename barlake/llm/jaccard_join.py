@@ -193,7 +193,9 @@ def _parts(members: DataFrame) -> DataFrame:
     sizes of the member's group.
     """
     blocks = lambda n: F.greatest(F.ceil(n / PART), F.lit(1)).cast("int")
-    fixed, loose = blocks(F.col("count") - F.col("n_loose")), blocks(F.col("n_loose"))
+    # A few loose members are cheap to copy, so the rest is cut smaller then.
+    few = F.col("n_loose") <= PART
+    fixed, loose = blocks(F.col("count") - F.when(few, 1).otherwise(F.col("n_loose"))), blocks(F.col("n_loose"))
     own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     upto = lambda n: F.sequence(F.lit(0), n - 1)
     part = lambda kind, x, y: F.struct(F.lit(kind).alias("kind"), x.alias("x"), y.alias("y"))
