@@ -13,7 +13,9 @@ the driver does not grow with the corpus.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -86,11 +88,10 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 def wide_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Further candidates, none of which touches a base span."""
-    out = []
-    for kind, pattern in enumerate(_WIDE.values()):
-        out += [(m.start(), kind, m.end()) for m in pattern.finditer(text)
-                if not any(a < m.end() and m.start() < b for a, _, b in base)]
-    return sorted(out)
+    starts = [a for a, _, _ in base]
+    ends = [0, *accumulate((b for _, _, b in base), max)]  # how far the first spans reach
+    return sorted((m.start(), kind, m.end()) for kind, pattern in enumerate(_WIDE.values()) for m in pattern.finditer(text)
+                  if ends[bisect_left(starts, m.end())] <= m.start())
 
 
 def votes(text: str, span: tuple[int, int, int], strict: bool) -> str:

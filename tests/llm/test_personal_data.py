@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from barlake.llm import personal_data as p
 
@@ -30,6 +31,20 @@ def test_base_spans_equal_plain_patterns():
         assert p.base_spans(text) == plain_spans(text), text
 
 
+def test_wide_spans_touch_no_base_span():
+    draw = random.Random(7)
+    parts = ["555-010-9999", "(555) 010-9999", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 ", " ", ", ", "jo [at] a [dot] com", "x@y.zz", "10.0.0.1"]
+    for _ in range(5_000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 10)))
+        base = p.base_spans(text)
+        assert p.wide_spans(text, base) == sorted(
+            (m.start(), k, m.end()) for k, pattern in enumerate(p._WIDE.values()) for m in pattern.finditer(text)
+            if not any(a < m.end() and m.start() < b for a, _, b in base)), text
+    begun = time.monotonic()
+    contacts = "jo@a.example, 555-010-9999\n" * 40_000
+    assert len(p.wide_spans(contacts, p.base_spans(contacts))) == 40_000 and time.monotonic() - begun < 20
+
+
 def test_spans_of_documents(documents):
     texts = ["é mail jo@a.example.com or call +1 (555) 010-9999", None, "", "no data", "phone (555) 010-9998, order 555-010-9997",
              "write to jo [at] example [dot] com", "9" * 50_000, "a" * 50_000 + "@", "1.2.3.4 " * 3000] + ["call 555-010-1234 now", "order 555-010-1234 now"] * 30
