@@ -15,14 +15,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.arrow_text import ALPHANUMERIC, Words, annotate, split_words
 
-#: Texts of each language to learn from at most, taken by a checksum of their ids, and words drawn from each.
+#: Whole texts of each language to learn from at most, taken by a checksum of their ids.
 SAMPLE_TEXTS = 200
-SAMPLE_WORDS = 400
 UNKNOWN = "und"
 HIDDEN = 8
 #: A longer word is read in pieces of so many bytes.
@@ -142,13 +141,15 @@ class Network:
     def weights(self) -> list[np.ndarray]:
         return [w for layer in self.layers for w in (layer.bytes_, layer.gates, layer.new)] + [self.out]
 
-    def train(self, table: np.ndarray, length: np.ndarray, language: np.ndarray, steps: int = STEPS, seed: int = 1) -> None:
-        """Adam over random batches of words, as many from each language."""
+    def train(self, table: np.ndarray, length: np.ndarray, language: np.ndarray, weight: np.ndarray,
+              steps: int = STEPS, seed: int = 1) -> None:
+        """Adam over random batches of words, as many from each language, drawn by ``weight``."""
         draw = np.random.default_rng(seed)
-        groups = [np.flatnonzero(language == k) for k in range(len(self.languages))]
+        groups = [(own, np.cumsum(weight[own])) for k in range(len(self.languages)) if len(own := np.flatnonzero(language == k))]
         mean, square = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
         for step in range(1, steps + 1):
-            rows = np.concatenate([draw.choice(g, BATCH // len(groups) + 1) for g in groups if len(g)])
+            rows = np.concatenate([own[np.searchsorted(upto, draw.integers(upto[-1], size=BATCH // len(groups) + 1), "right")]
+                                   for own, upto in groups])
             width = length[rows].max()
             rate = RATE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
             for w, g, m, v in zip(self.weights, self.gradients(table[rows, :width], length[rows], language[rows]), mean, square):
@@ -172,33 +173,41 @@ class Network:
         return upto(sums[where]) / np.maximum(upto(length[where, None]), 1)
 
 
+def sample(docs: DataFrame, texts: int) -> DataFrame:
+    """Up to ``texts`` rows of each ``lang`` in ``docs``, by a checksum of their ids, in one pass for all languages."""
+    counts = docs.groupBy("lang").count()
+    order = F.crc32(F.concat(F.lit("sample"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
+    # A checksum below this limit is expected twice as often as needed, so few rows are left to rank.
+    near = docs.join(F.broadcast(counts), "lang").filter(order <= 2.0 ** 33 * (texts + 50) / F.col("count"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id", "text"))
+    return near.withColumn("rank", rank).filter(F.col("rank") <= texts).select("lang", "text")
+
+
 def learn(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Network:
-    """A network for the languages that ``docs`` (doc_id, text, lang) names, from a bounded sample of texts of each."""
+    """A network for the languages that ``docs`` (doc_id, text, lang) names, from a bounded sample of whole texts of each.
+
+    All texts of the sample weigh the same, however long they are.
+    """
+
+    def found(texts: pa.Array) -> dict[str, object]:
+        out = []
+        for i in range(len(texts)):
+            table, length, where = word_table(split_words(texts.slice(i, 1), LETTERS))
+            weight = np.bincount(where, minlength=len(table)) * 10 ** 9 // max(len(where), 1) + 1
+            out.append([{"word": w[:n].astype(np.uint8).tobytes(), "weight": x} for w, n, x in zip(table, length, weight)])
+        return {"words": out}
+
     known = docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
-    languages = sorted(r.lang for r in known.select("lang").distinct().collect())
-    order = F.crc32(F.concat(F.lit("sample"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
+    words = annotate(sample(known, sample_texts), found, "words array<struct<word:binary,weight:long>>")
+    rows = (words.select("row.lang", F.explode_outer("found.words").alias("w")).groupBy("lang", "w.word")
+            .agg(F.sum("w.weight").alias("weight")).orderBy("lang", "word").toArrow())
+    languages = sorted(set(rows["lang"].to_pylist()))
     network = Network(languages)
-    rows: list[tuple[np.ndarray, np.ndarray, int]] = []
-    for k, language in enumerate(languages):
-        ids = known.filter(F.col("lang") == language).select("doc_id").orderBy(order, "doc_id").limit(sample_texts)
-        texts = known.filter(F.col("lang") == language).join(F.broadcast(ids.distinct()), "doc_id")
-
-        def found(texts: pa.Array) -> dict[str, object]:
-            draw, out = np.random.default_rng(1), []
-            for i in range(len(texts)):
-                words = split_words(texts.slice(i, 1), LETTERS)
-                picked = draw.permutation(len(words.start))[:SAMPLE_WORDS]
-                out.append([words.text(j)[:WORD_BYTES] for j in picked])
-            return {"words": out}
-
-        for row in annotate(texts.select("text"), found, "words array<binary>").select("found.words").toLocalIterator():
-            for word in row.words:
-                padded = np.zeros(WORD_BYTES, np.uint8)
-                padded[:len(word)] = np.frombuffer(bytes(word), np.uint8)
-                rows.append((padded, len(word), k))
-    if rows:
-        table, length, language = (np.array(x) for x in zip(*rows))
-        network.train(table, length, language)
+    rows = rows.filter(pc.is_valid(rows["word"]))
+    if len(rows):
+        table = np.array([np.frombuffer(w.ljust(WORD_BYTES, b"\0"), np.uint8) for w in rows["word"].to_pylist()])
+        language = np.searchsorted(languages, rows["lang"].to_pylist())
+        network.train(table, pc.binary_length(rows["word"]).to_numpy(), language, rows["weight"].to_numpy())
     return network
 
 

@@ -53,3 +53,18 @@ def test_held_out_texts_get_their_language(documents, monkeypatch):
 def test_nothing_to_learn_from(documents):
     empty = documents([])
     assert [r.lang for r in li.identify(documents(["abc"]), li.learn(empty)).select("found.lang").collect()] == ["und"]
+
+
+def test_sample_is_bounded_for_each_language(documents):
+    docs = documents([(i % 900, f"text {i}") for i in range(1000)]).withColumn("lang", F.when(F.col("doc_id") < 4, "few").otherwise("many"))
+    got = [sorted((r.lang, r.text) for r in li.sample(part, 20).collect()) for part in (docs, docs.repartition(7))]
+    assert got[0] == got[1] and [k for k, _ in got[0]] == ["few"] * 8 + ["many"] * 20
+
+
+def test_probabilities_are_the_mean_over_all_bytes_of_words():
+    net = li.Network(["a", "b"], seed=3)
+    net.out = np.random.default_rng(3).standard_normal(net.out.shape).astype(np.float32)
+    text = "Ab, ört 12 ab " + "xyz" * 20
+    words = ["ab", "ört", "ab", *(("xyz" * 20)[k:k + li.WORD_BYTES] for k in range(0, 60, li.WORD_BYTES))]
+    each = [net.label(np.frombuffer(w.encode(), np.uint8)[None], np.array([len(w.encode())]))[0][:, 0] for w in words]
+    assert np.allclose(net.pool(li.pa.array([None, text])), [[0, 0], np.concatenate(each).mean(0)], atol=1e-5)
