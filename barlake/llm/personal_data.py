@@ -5,14 +5,17 @@ more candidates, such as a written-out address or a phone number without a
 country code.  A pattern, a form check, a gazetteer and the words before a
 candidate each vote for or against it or abstain.  Expectation-maximisation
 over the counts of all vote patterns in the corpus estimates how reliable each
-labeler is, and a classifier fitted to the resulting probabilities decides on
-the candidates.  There are at most some hundred vote patterns, so what reaches
-the driver does not grow with the corpus.
+labeler is.  A classifier of the spans, their form and the words around them is
+fitted to the resulting probabilities and decides on the candidates.  So words
+that often come before strict matches count as well, in any language.  There
+are at most some hundred vote patterns and ``EXAMPLES`` of each, so what
+reaches the driver does not grow with the corpus.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
@@ -24,9 +27,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.arrow_text import annotate
+from barlake.sources.lake import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 LABELERS = ("pattern", "form", "gazetteer", "context")
+#: Different candidates of each vote pattern that the classifier is fitted to, about; it counts all of them alike.
+EXAMPLES = 500
+#: Weights of the classifier, to which features are hashed.
+WEIGHTS = 1 << 14
+#: Log-odds of a candidate of which nothing is known: it takes more than one vote to outweigh them.
+PRIOR = -1.0
+#: How strongly weights are drawn to zero.
+RIDGE = 0.2
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -37,13 +49,20 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Candidates beyond the base spans.
 _WIDE = {
     "email": re.compile(r"\b[A-Za-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}(?: ?[\[(]dot[\])] ?[A-Za-z0-9-]{2,63}){1,4}"),
-    "ip": re.compile(r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])"),
+    "ip": re.compile(r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])"),
     "card": re.compile(r"(?<![0-9-])[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9-])"),
-    "phone": re.compile(r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-]|\s?[0-9])"),
+    # Without a country code, as written in North America, France, Spain and Germany.
+    "phone": re.compile(r"""(?<![0-9+.-])(?:
+        (?:\([0-9]{3}\)\ ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}
+        |0[1-9](?:[ .-][0-9]{2}){4}
+        |[6-9][0-9]{2}(?:(?:\ [0-9]{3}){2}|(?:\ [0-9]{2}){3})
+        |(?:\(0[1-9][0-9]{1,3}\)\ ?|0[1-9][0-9]{1,3}[ /-])[0-9]{3,4}\ ?[0-9]{3,4}
+        )(?!-|[.\s]?[0-9])""", re.VERBOSE),
 }
-#: Common endings of domain names, and first digits of card numbers in use.
-_ENDINGS = {"com", "org", "net", "edu", "gov", "io", "info", "de", "fr", "es", "it", "uk", "eu"}
-_CARD_STARTS = "3456"
+#: Endings of domain names beside those of countries, which have two letters.
+_ENDINGS = {"com", "org", "net", "edu", "gov", "info", "biz", "name", "app", "dev"}
+#: First digits of card numbers in use.
+_CARD_STARTS = re.compile(r"4|5[1-5]|2(?:22[1-9]|2[3-9]|[3-6]|7[01]|720)|3[04-9]|6(?:011|2|4[4-9]|5)")
 #: Words that come before personal data of each kind, and before other numbers.
 _CUES = {
     "email": {"email", "mail", "e-mail", "contact", "write", "courriel", "correo"},
@@ -99,8 +118,9 @@ def votes(text: str, span: tuple[int, int, int], strict: bool) -> str:
     start, kind, end = span
     own, digits = text[start:end], _digits(text[start:end])
     before = re.findall(r"[\w-]+", text[max(0, start - 40):start].lower())[-4:]
-    form = (True, True, luhn(digits), 9 <= len(digits) <= 15 and len(set(digits)) > 2)[kind]
-    known = (re.split(r"[^A-Za-z]+", own.rstrip(")] "))[-1].lower() in _ENDINGS, None, digits[:1] in tuple(_CARD_STARTS), None)[kind]
+    form = (True, bool(digits), luhn(digits), 9 <= len(digits) <= 15 and len(set(digits)) > 2)[kind]
+    ending = re.split(r"[^A-Za-z]+", own.rstrip(")] "))[-1].lower()
+    known = (len(ending) == 2 or ending in _ENDINGS, None, bool(_CARD_STARTS.match(digits)), None)[kind]
     cues = [word in _CUES[KINDS[kind]] for word in before if word in _CUES[KINDS[kind]] | _OTHER_CUES]
     context = cues[-1] if cues else None  # the nearest cue counts
     return str(kind) + "".join({True: "+", False: "-", None: "0"}[v] for v in (strict or None, form, known, context))
@@ -110,34 +130,57 @@ def estimate(patterns: dict[str, int], rounds: int = 50) -> dict[str, float]:
     """The probability that each vote pattern marks personal data.
 
     Expectation-maximisation treats votes as independent given the truth, and
-    starts by asking for more than one vote beyond those against.  A logistic
-    classifier over the votes is then fitted to the estimates, weighted by how
-    often each pattern occurs.
+    starts by asking for more than one vote beyond those against.  What a strict
+    pattern finds is true, so the other labelers are measured by it as well.
     """
     if not patterns:
         return {}
     names, times = list(patterns), np.array(list(patterns.values()), float)
     vote = np.array([[{"+": 1, "-": -1, "0": 0}[v] for v in name[1:]] for name in names])
-    true = 1 / (1 + np.exp(2.0 - 2.0 * vote.sum(1)))
-    open_ = times * (vote[:, 0] == 0)  # how many are true at all shows among those that no strict pattern settles
+    true = np.where(vote[:, 0] > 0, 1, 1 / (1 + np.exp(2.0 - 2.0 * vote.sum(1))))
     for _ in range(rounds):
-        odds = np.log((open_ @ true + 1) / (open_ @ (1 - true) + 1)) * np.ones(len(names))
+        odds = np.full(len(names), PRIOR)
         for j in range(vote.shape[1]):
             voted = vote[:, j] != 0  # to abstain says nothing
             for v in (-1, 1):
                 here = vote[:, j] == v
                 # A labeler is taken to be right more often than not, which settles which side is which.
+                # The belief weighs a fifth of its votes, so it is as strong in a large corpus.
+                belief = 1 + times[voted].sum() / 5
                 for sign, p in ((1, true), (-1, 1 - true)):
-                    share = (times[here] @ p[here] + (2 if v == sign else 1)) / (times[voted] @ p[voted] + 3)
+                    share = (times[here] @ p[here] + belief * (0.75 if v == sign else 0.25)) / (times[voted] @ p[voted] + belief)
                     odds[here] += sign * np.log(share)
-        true = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    x = np.concatenate([np.ones((len(names), 1)), vote > 0, vote < 0], 1).astype(float)
-    weights = np.zeros(x.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (x * (times * p * (1 - p))[:, None]) + 0.1 * np.eye(x.shape[1])
-        weights = weights + np.linalg.solve(slope, x.T @ (times * (true - p)) - 0.1 * weights)
-    return dict(zip(names, 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))))
+        true = np.where(vote[:, 0] > 0, 1, 1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+    return dict(zip(names, true.tolist()))
+
+
+def features(text: str, span: tuple[int, int, int], vote: str) -> list[int]:
+    """What the classifier sees of a span with its votes, as places of weights: its form and the words around it."""
+    start, kind, end = span
+    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", text[start:end]))
+    before = ["", "", "", *re.findall(r"[^\W\d_]+", text[max(0, start - 40):start].lower())][-3:]
+    after = re.search(r"[^\W\d_]+", text[end:end + 20].lower())
+    seen = [("form", vote[2]), ("known", vote[3]), ("context", vote[4]), ("shape", shape), ("next", before[-1]),
+            *(("near", word) for word in before), ("after", after[0] if after else "")]
+    return [zlib.crc32(f"{kind} {name} {value}".encode("utf-8", "replace")) % WEIGHTS for name, value in seen]
+
+
+def fit(places: np.ndarray, true: np.ndarray, times: np.ndarray, rounds: int = 300) -> np.ndarray:
+    """Weights of a logistic classifier of examples (rows of ``places``) that are true with the given probabilities."""
+    weights = np.zeros(WEIGHTS)
+    if len(places):
+        width = places.shape[1]
+        total = lambda x: np.bincount(places.ravel(), np.repeat(x, width), WEIGHTS)
+        # No step is longer than the curvature allows, so each round comes closer.
+        curve = total(times) * width / 4 + RIDGE
+        for _ in range(rounds):
+            weights += (total(times * (true - probability(places, weights))) - RIDGE * weights) / curve
+    return weights
+
+
+def probability(places: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The probability of personal data for each row of ``places``."""
+    return 1 / (1 + np.exp(-np.clip(PRIOR + weights[places].sum(-1), -30, 30)))
 
 
 def _holding(texts: pa.Array) -> Iterator[tuple[int, str]]:
@@ -146,26 +189,43 @@ def _holding(texts: pa.Array) -> Iterator[tuple[int, str]]:
         yield int(i), texts[int(i)].as_py()
 
 
-def learn(docs: DataFrame) -> dict[str, float]:
-    """The probability of each vote pattern that occurs in the texts of ``docs``."""
+def learn(docs: DataFrame) -> np.ndarray:
+    """The classifier's weights, learned from all candidates in the texts of ``docs`` without any labels."""
 
     def found(texts: pa.Array) -> dict[str, object]:
-        out: list[list[str]] = [[] for _ in range(len(texts))]
+        out: list[list[dict]] = [[] for _ in range(len(texts))]
         for i, text in _holding(texts):
             base = base_spans(text)
-            out[i] = [votes(text, s, True) for s in base] + [votes(text, s, False) for s in wide_spans(text, base)]
-        return {"votes": out}
-
-    patterns = annotate(docs.select("text"), found, "votes array<string>").select(F.explode("found.votes").alias("v"))
-    return estimate({r.v: r["count"] for r in patterns.groupBy("v").count().orderBy("v").collect()})
-
-
-def find_personal_data(docs: DataFrame, probabilities: dict[str, float], least: float = 0.5) -> DataFrame:
+            for spans, strict in ((base, True), (wide_spans(text, base), False)):
+                for span in spans:
+                    vote = votes(text, span, strict)
+                    out[i].append({"votes": vote, "places": features(text, span, vote)})
+        return {"candidates": out}
+
+    candidates = annotate(docs.select("text"), found, "candidates array<struct<votes:string,places:array<int>>>")
+    examples = materialize(candidates.select(F.inline("found.candidates")).groupBy("votes", "places").agg(F.count("*").alias("times")))
+    patterns = {r.votes: r for r in examples.groupBy("votes").agg(
+        F.sum("times").alias("times"), F.count("*").alias("different")).orderBy("votes").collect()}
+    true = estimate({v: r.times for v, r in patterns.items()})
+    if not true:
+        return np.zeros(WEIGHTS)
+    # A share of each pattern's examples, chosen by checksum; together they weigh no more than EXAMPLES.
+    share = {v: min(1.0, EXAMPLES / r.different) for v, r in patterns.items()}
+    shares = F.create_map(*(F.lit(x) for pair in share.items() for x in pair))
+    chosen = examples.filter(F.pmod(F.xxhash64("votes", "places"), F.lit(1 << 30)) < shares[F.col("votes")] * (1 << 30))
+    rows = sorted(chosen.collect())
+    weight = {v: min(1.0, EXAMPLES / r.times) / share[v] for v, r in patterns.items()}
+    return fit(np.array([r.places for r in rows], np.int64), np.array([true[r.votes] for r in rows]),
+               np.array([r.times * weight[r.votes] for r in rows]))
+
+
+def find_personal_data(docs: DataFrame, weights: np.ndarray, least: float = 0.5) -> DataFrame:
     """``row`` with ``found.base`` and ``found.spans``: personal data in each whole text, as (kind, start, end).
 
     Offsets are in characters, ends exclusive; spans are ordered by start, then
-    by kind.  ``spans`` holds all base spans and the candidates of at least the
-    given probability.  A null text has none.
+    by kind.  ``spans`` holds all base spans and the candidates to which the
+    classifier's ``weights`` give at least the probability ``least``.  A null or
+    empty text has none, and repeated rows have the same.
     """
 
     def found(texts: pa.Array) -> dict[str, object]:
@@ -174,7 +234,10 @@ def find_personal_data(docs: DataFrame, probabilities: dict[str, float], least:
         every: list[list[dict]] = [[] for _ in range(len(texts))]
         for i, text in _holding(texts):
             own = base_spans(text)
-            more = [s for s in wide_spans(text, own) if probabilities.get(votes(text, s, False), 0) >= least]
+            more = wide_spans(text, own)
+            if more:
+                places = np.array([features(text, s, votes(text, s, False)) for s in more])
+                more = [s for s, p in zip(more, probability(places, weights)) if p >= least]
             base[i], every[i] = as_rows(own), as_rows(sorted(own + more))
         return {"base": base, "spans": every}
 

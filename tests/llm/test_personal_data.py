@@ -64,3 +64,25 @@ def test_reliable_labelers_weigh_more():
     got = p.estimate({"0++++": 400, "0+-++": 380, "0-+--": 390, "0----": 410})
     assert min(got["0++++"], got["0+-++"]) > 0.9 > 0.1 > max(got["0-+--"], got["0----"])
     assert p.estimate({}) == {}
+
+
+def test_words_around_settled_spans_count_for_others(documents):
+    """'Rufnummer' and 'Bestellung' are in no list of words, but one comes before country codes, the other before 'no'."""
+    texts = [f"Unsere Rufnummer +49 30 555010{i}" for i in range(60)] + [f"Unsere Bestellung no 030 555 01{i}" for i in range(10, 70)]
+    texts += ["Unsere Rufnummer 030 555 0177", "Unsere Bestellung 030 555 0178"]
+    docs = documents(texts)
+    found = p.find_personal_data(docs, p.learn(docs)).select("row.doc_id", "found.*").collect()
+    assert sorted(r.doc_id for r in found if r.spans) == [*range(60), 120]
+
+
+def test_number_forms_of_several_countries():
+    for text in ("555-010-9999", "(555) 010-9999", "01 99 00 12 34", "01.99.00.12.34", "600 123 456", "912 34 56 78", "030 5550 1234", "(030) 5550123"):
+        assert p.wide_spans(f"x {text}.", []) == [(2, 3, 2 + len(text))], text
+    for text in ("1 555-010-99991", "2001-01-02 10", "1.555.010.9999", "600 123 4567 8", "std::add", "a::b::c::d"):
+        assert p.wide_spans(f"x {text}.", []) == [], text
+    assert p.wide_spans("from 2001:db8::1, then", []) == [(5, 1, 16)]
+
+
+def test_no_rows(documents):
+    docs = documents([])
+    assert p.find_personal_data(docs, p.learn(docs)).count() == 0
