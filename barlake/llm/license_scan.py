@@ -54,7 +54,11 @@ COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
 INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
 OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-#: Permission texts and file headers.
+_CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_NAMES = {terms: "-".join(_CC_TERMS[t] for t in terms.split("-")) for terms in CREATIVE_COMMONS}
+_CC_REACH = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+#: Permission texts, file headers and notices that spell out the licence's name.
 TEXTS = {
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
 with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable
@@ -64,6 +68,8 @@ under the License.""",
     "BSD-2-Clause": _BSD.format(""),
     "BSD-3-Clause": _BSD.format("""3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
 promote products derived from this software without specific prior written permission. """),
+    **{f"CC-{terms}-{version}": f"This work is licensed under a Creative Commons {name} {version} {reach} License."
+       for terms, name in _CC_NAMES.items() for version, reach in _CC_REACH.items()},
     **{name: _GNU.format(*words) for name, words in GNU.items()},
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
 provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE
@@ -83,6 +89,24 @@ FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
 }
 
+#: When the GNU licences appeared, and the years of their copyright.
+_GNU_DATES = {"AGPL-3.0": ("19 November 2007", "2007"), "GPL-1.0": ("February 1989", "1989"), "GPL-2.0": ("June 1991", "1989, 1991"),
+              "GPL-3.0": ("29 June 2007", "2007"), "LGPL-2.0": ("June 1991", "1991"), "LGPL-2.1": ("February 1999", "1991, 1999"),
+              "LGPL-3.0": ("29 June 2007", "2007")}
+
+#: How the full texts of long licences begin.
+OPENINGS = {
+    "Apache-2.0": """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION,
+AND DISTRIBUTION""",
+    **{f"CC-{terms}-4.0": f"""Creative Commons {name} 4.0 International Public License By exercising the Licensed Rights (defined below), You
+accept and agree to be bound by the terms and conditions of this Creative Commons {name} 4.0 International Public License"""
+       for terms, name in _CC_NAMES.items()},
+    **{name: f"GNU {GNU[name][0]}General Public License Version {GNU[name][1]}, {date} Copyright (C) {years} Free Software Foundation, Inc."
+       for name, (date, years) in _GNU_DATES.items()},
+    "MPL-2.0": """Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal entity that creates,
+contributes to the creation of, or owns Covered Software.""",
+}
+
 
 def bigram_sets(texts: pa.Array) -> list[np.ndarray]:
     """The distinct bigrams of each text's words, as sorted hashes."""
@@ -130,14 +154,15 @@ def alike_runs(words: Words, templates: dict[tuple, tuple[int, np.ndarray]], lea
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least: float = LEAST_DICE,
-                  texts: dict[str, str] = TEXTS) -> DataFrame:
+                  texts: dict[str, str] = TEXTS, openings: dict[str, str] = OPENINGS) -> DataFrame:
     """``row`` with ``found``: number of lines, and each notice's first line (from 0; -1: the whole text), licence and dice.
 
     Words are runs of letters and digits after lower-casing A-Z.  A null text
     has no lines; a template of fewer than two words is never found.
     """
-    names = sorted([(n, "notice") for n in templates] + [(n, "text") for n in texts])
-    written = pa.array([(templates if kind == "notice" else texts)[n] for n, kind in names], pa.string())
+    known_texts = {(n, kind): text for kind, own in (("notice", templates), ("opening", openings), ("text", texts)) for n, text in own.items()}
+    names = sorted(known_texts)
+    written = pa.array([known_texts[n] for n in names], pa.string())
     sets = dict(zip(names, bigram_sets(written)))
     runs = dict(zip(names, zip(split_words(written, ALPHANUMERIC).counts.tolist(), sets.values())))
     known = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]))
@@ -169,10 +194,13 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least:
                 taken[doc] = [(0, len(words.hash), name, np.inf) if n["line"] < 0 else
                               (*(words.first[doc] + np.searchsorted(lines_, [n["line"], n["line"] + 1])), n["license"], None)
                               for n in notices[doc]]
-            if not any(begin < b and a < end and (name == other or -shared <= (b - a - 1 if size is None else size))
-                       for a, b, other, size in taken[doc]):
+            near = [(other, b - a - 1 if size is None else size, size is None) for a, b, other, size in taken[doc] if begin < b and a < end]
+            same = [of_line for other, _, of_line in near if other == name]
+            if all(other == name or -shared > size for other, size, _ in near) and all(same):
+                # A notice found in one of its lines already now holds all of them.
                 taken[doc].append((begin, end, name, -shared))
-                notices[doc].append({"line": int(line_of[begin]), "license": name, "dice": -dice})
+                if not same:
+                    notices[doc].append({"line": int(line_of[begin]), "license": name, "dice": -dice})
         for doc in taken:
             notices[doc].sort(key=lambda n: n["line"])
         return {"n_lines": counts, "notices": notices}
