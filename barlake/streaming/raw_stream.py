@@ -12,9 +12,10 @@ micro-batches:
    latest landing per key over all landings so far) are typed; records that
    do not type go to ``quarantine``, the rest, one per (ticker, date) with the
    smallest key, become the day's bronze;
-3. silver for the years those bars fall in is the stored history plus, for
-   pairs the history lacks, the bronze row of the earliest day and smallest
-   key; stored rows always win;
+3. silver for the years those bars fall in (in a lake filed by ticker, only
+   the touched tickers' years) is the stored history plus, for pairs the
+   history lacks, the bronze row of the earliest day and smallest key; stored
+   rows always win;
 4. gold is recomputed for the tickers the batch touched, from their earliest
    touched date on.
 
@@ -37,6 +38,7 @@ from barlake.operators.bronze import rejected_records, type_records
 from barlake.operators.dedup import current_raw, keep_first
 from barlake.plans import lake_jobs
 from barlake.schemas import BAR_COLUMNS, RAW_SCHEMA
+from barlake.session import broadcast_if_small
 from barlake.sources.lake import (DAY_PARTS, MONTH_PARTS, Lake, day_parts_of_key, in_partitions, materialize,
                                   partition_values)
 
@@ -68,28 +70,35 @@ def apply_landings(lake: Lake, records: DataFrame, batch_id: int) -> None:
     nothing = [F.lit(None).cast(bronze.schema[c].dataType).alias(c) for c in BAR_COLUMNS]
     lake.replace_bronze(bronze.select(*BAR_COLUMNS, "file_key").unionByName(empty.select(*nothing, "file_key")))
 
-    years = [r[0] for r in touched.select("year").distinct().collect()]
-    if years:
-        rebuild_silver_years(lake, years)
+    rebuild_silver(lake, touched.select("ticker", "year"))
     lake_jobs.recompute_gold(lake, touched.select("ticker", F.col("first_date").alias("_start")))
 
 
-def rebuild_silver_years(lake: Lake, years: list[int]) -> None:
-    """Silver of ``years``: stored history plus bronze pairs it lacks, first day winning.
+def rebuild_silver(lake: Lake, touched: DataFrame) -> None:
+    """Silver of the ``touched`` tickers' years: stored history plus bronze pairs it lacks, first day winning.
 
-    A year may have lost its last bar, so each is named as one to clear.
+    A lake filed by year rewrites these years for all tickers.  What is
+    rewritten may have lost its last bar, so it is named as something to clear.
     """
+    years = [r[0] for r in touched.select("year").distinct().collect()]
+    if not years:
+        return
     in_years = F.lit(False)
     for y in years:
         in_years = in_years | ((F.col("date") >= F.lit(f"{y:04d}-01-01").cast("date"))
                                & (F.col("date") < F.lit(f"{y + 1:04d}-01-01").cast("date")))
-    history = lake.history().filter(in_years)
-    bronze = lake.bronze().filter(in_years).select(*BAR_COLUMNS, "file_key", "year", "month", "day")
+    history, bronze = lake.history().filter(in_years), lake.bronze().filter(in_years)
+    emptied = lake.spark.createDataFrame([(None, y) for y in years], "ticker string, year int")
+    if lake.by_ticker:
+        emptied = touched
+        own = broadcast_if_small(touched.select(F.col("ticker").alias("_ticker"), F.col("year").alias("_year")))
+        of_touched = (F.col("ticker") == F.col("_ticker")) & (F.year("date") == F.col("_year"))
+        history, bronze = (rows.join(own, of_touched, "left_semi") for rows in (history, bronze))
+    bronze = bronze.select(*BAR_COLUMNS, "file_key", "year", "month", "day")
     folder = F.make_date(*[F.col(p).cast("int") for p in ("year", "month", "day")])
     bronze = bronze.withColumn("folder_date", folder).drop("year", "month", "day")
     firsts = lake_jobs.first_landing_per_bar(bronze).select(*BAR_COLUMNS)
     added = firsts.join(history.select("ticker", "date"), ["ticker", "date"], "left_anti")
-    emptied = lake.spark.createDataFrame([(None, y) for y in years], "ticker string, year int")
     lake.replace_silver(materialize(history.unionByName(added)), emptied)
 
 

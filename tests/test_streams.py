@@ -91,6 +91,25 @@ def test_a_correction_can_empty_a_year(spark, scratch):
         assert [r.volume for r in lake.quarantine().collect()] == ["abc"]
 
 
+def test_a_lake_by_ticker_rewrites_only_touched_tickers(spark, scratch):
+    day, new_year = dt.date(2024, 3, 1), dt.date(2025, 1, 2)
+    lake = Lake(spark, f"{scratch}/lake", by_ticker=True)
+    start_lake(lake, _history(spark, "AAA", 35).unionByName(_history(spark, "0815", 35)))
+    files = lambda layer, ticker: {r[0] for r in spark.read.parquet(lake.layer(layer)).select(
+        F.input_file_name()).distinct().collect() if f"ticker={ticker}/" in r[0]}
+    before = {(layer, t): files(layer, t) for layer in ("silver", "gold") for t in ("AAA", "0815")}
+    _stream(spark, lake, f"{scratch}/lake", [
+        [_raw("AAA", day, 40.0), _raw("AAA", new_year, 41.0), _raw("BBB", new_year, 7.0)],
+        [_raw("AAA", new_year, 41.0, landed="2025-03-06T00:00:00Z", volume="abc")]])  # AAA's only bar of the year no longer types
+    silver = lake.silver()
+    assert {r.ticker: r["count"] for r in silver.groupBy("ticker").count().collect()} == {"AAA": 36, "0815": 35, "BBB": 1}
+    assert sorted(map(str, lake.gold().select(*GOLD_COLUMNS).collect())) == sorted(
+        map(str, gold_metrics(silver).select(*GOLD_COLUMNS).collect()))
+    for layer in ("silver", "gold"):
+        assert files(layer, "0815") == before[layer, "0815"] != set()
+        assert files(layer, "AAA") != before[layer, "AAA"]
+
+
 def test_a_repeated_batch_catches_gold_up(spark, scratch, monkeypatch):
     """The failed attempt has taken the bar out of bronze and silver; the next one still takes it out of gold."""
     day = dt.date(2024, 3, 1)
