@@ -13,6 +13,10 @@ A word's form is its most frequent near word if that is at least ``RATIO`` times
 as frequent as the word.  Counts at least double from form to form, so chains
 are short, and pointer jumping finds all their ends in a few joins.
 
+Every join merges sorted sides.  The words are few bytes as a stored table, but
+their chunks are many times as many, so a join planned by the table's size would
+gather all of them in the driver to broadcast them.
+
 Everything is DataFrame functions.  Letters are code points.  NULL and empty
 texts have no words; repeated rows count again; among near words with the same
 count the smallest by code point is the form; an empty table has no words.
@@ -82,7 +86,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     seen_before = (F.col("block") > 0) & (F.substring("a", start + 1, F.col("length"))
                                           == F.substring("b", start + 2, F.col("length")))
     same_length = F.col("shift") == 0
-    met = chunks.join(grams, ["length", "block", "rest"]).filter(
+    met = chunks.join(grams.hint("merge"), ["length", "block", "rest"]).filter(
         F.when(same_length, F.col("a") < F.col("b")).otherwise(~seen_before))
     return met.filter(F.levenshtein("a", "b", 1) == 1).select("a", "a_n", "b", "b_n")
 
@@ -99,11 +103,11 @@ def variant_forms(words: DataFrame, ratio: int = RATIO) -> DataFrame:
     near = near_pairs(words).select(both.alias("p")).select("p.*").groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), best.alias("best"))
     is_form = -F.col("best.minus_n") >= F.col("n") * ratio
-    forms = materialize(words.join(near, "word", "left").select(
+    forms = materialize(words.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(is_form, F.col("best.word")).alias("form"),
         F.when(is_form, -F.col("best.minus_n")).alias("form_n")))
     roots = chain_ends(forms.filter(F.col("form").isNotNull()).select("word", F.col("form").alias("root")))
-    return forms.join(roots, "word", "left").select(
+    return forms.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
@@ -111,7 +115,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     """Follow ``word`` to ``root`` links to their ends; each join doubles the distance covered."""
     while True:
         beyond = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        links = materialize(links.join(beyond, "root", "left").select("word", F.coalesce("next", "root").alias("root"),
+        links = materialize(links.join(beyond.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"),
                                                                        F.col("next").isNotNull().alias("moved")))
         if links.filter("moved").isEmpty():
             return links.select("word", "root")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 from barlake.llm import spelling_variants
+from barlake.sources.lake import materialize
 
 
 def _near(a: str, b: str) -> bool:
@@ -59,3 +60,10 @@ def test_words_of_texts(documents):
     assert runs.columns == ["doc_id", "lang", "source", "n_chars", "word"]
     nothing = spelling_variants.vocabulary(spelling_variants.letter_runs(documents([None, "", "1 2"])))
     assert spelling_variants.variant_forms(nothing).collect() == []
+
+
+def test_chunks_are_never_broadcast(spark):
+    """A small stored vocabulary has many chunks, which must not be gathered in the driver."""
+    words = materialize(spark.createDataFrame([("abcde", 9), ("abcdf", 3)], "word string, n long"))
+    plan = spark._jvm.PythonSQLUtils.explainString(spelling_variants.near_pairs(words)._jdf.queryExecution(), "simple")
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
