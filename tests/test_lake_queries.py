@@ -57,3 +57,9 @@ def test_export_query_result_takes_any_statement(spark, small, scratch):
         spark, small, "SELECT ticker, count(*) AS n FROM gold_stocks GROUP BY ticker", out=scratch)
     counts = {r.ticker: r.n for r in out.collect()}
     assert counts == {r.ticker: r["count"] for r in inputs.silver(spark, small).groupBy("ticker").count().collect()}
+
+
+def test_a_days_run_files_the_lake_by_year(spark, small):
+    """The number of files must not grow with the tickers."""
+    files = lake_queries.transform_latest_day(spark, small).inputFiles()
+    assert files and not any("ticker=" in f for f in files)
