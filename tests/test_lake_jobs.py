@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from barlake.operators.bronze import typed_days
 from barlake.operators.indicators import gold_metrics
+from barlake.operators.merge import completed_history
 from barlake.plans import lake_jobs, lake_queries
 from barlake.schemas import BAR_SCHEMA, GOLD_COLUMNS, RAW_SCHEMA
 from barlake.sources.lake import Lake
@@ -138,3 +140,29 @@ def test_gold_table_shows_later_runs(spark, scratch):
         with open(f"{scratch}/lake/gold/{other}", "w") as f:
             f.write("not,a,table")
     assert spark.sql("SELECT * FROM gold_for_test").count() == before + 1
+
+
+def _shuffles(df):
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+    return plan.count("Exchange hashpartitioning")
+
+
+def test_many_days_are_typed_with_one_shuffle(spark):
+    bad = _raw("BBB", DAY0, 2.0, volume=None)
+    rows = [_raw("AAA", DAY0, 1.0), _raw("AAA", DAY0, 3.0, landed="2024-03-05T00:00:00Z"), bad,
+            _raw("AAA", DAY0 + dt.timedelta(days=1), 9.0, date_text=f"{DAY0}")]
+    days = typed_days(spark.createDataFrame(rows, RAW_SCHEMA))
+    assert _shuffles(days) == 1
+    got = sorted((r.folder_date, r.ticker, r.close, r.ok, r.landed and tuple(r.landed)) for r in days.collect())
+    assert got == [(DAY0, "AAA", 3.0, True, None), (DAY0, "BBB", 2.0, False, bad),
+                   (DAY0 + dt.timedelta(days=1), "AAA", 9.0, True, None)]
+
+
+def test_history_and_its_indicators_take_one_shuffle(spark):
+    stored = _history(spark, "AAA", 3)
+    late = stored.withColumn("close", F.lit(99.0)).withColumn("file_key", F.lit("b"))
+    new = _history(spark, "BBB", 1).withColumn("file_key", F.lit("b"))
+    bars = late.unionByName(new).unionByName(new.withColumns({"file_key": F.lit("a"), "close": F.lit(7.0)}))
+    gold = gold_metrics(completed_history(stored, bars, ["file_key"]))
+    assert _shuffles(gold) == 1
+    assert sorted((r.ticker, r.close) for r in gold.collect()) == [("AAA", 10.0), ("AAA", 11.0), ("AAA", 12.0), ("BBB", 7.0)]
