@@ -34,8 +34,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators.bronze import rejected_records, type_records
-from barlake.operators.dedup import current_raw, keep_first
+from barlake.operators.bronze import typed_days
+from barlake.operators.merge import completed_history
 from barlake.plans import lake_jobs
 from barlake.schemas import BAR_COLUMNS, RAW_SCHEMA
 from barlake.session import broadcast_if_small
@@ -55,20 +55,18 @@ def apply_landings(lake: Lake, records: DataFrame, batch_id: int) -> None:
     day_rows = (landed.filter(in_partitions(MONTH_PARTS, months))
                 .select(*RAW_SCHEMA.fieldNames()).withColumns(day_parts_of_key())
                 .filter(in_partitions(DAY_PARTS, days)))
-    current = materialize(current_raw(day_rows.select(*RAW_SCHEMA.fieldNames())))
-    rejected = rejected_records(current)
+    typed = materialize(typed_days(day_rows))
+    rejected = typed.filter("not ok").select("landed.*", "reason")
     if not rejected.isEmpty():
         lake.quarantine_records(rejected)
 
-    typed = type_records(current)
     old_bronze = lake.bronze().filter(in_partitions(DAY_PARTS, days)).select("ticker", "date")
-    bronze = materialize(keep_first(typed.filter(F.col("ok")).select(*BAR_COLUMNS, "file_key", "folder_date"),
-                                    ["folder_date", "ticker", "date"], ["file_key"]))
+    bronze = typed.filter("ok")
     touched = lake.note_touched(old_bronze.unionByName(bronze.select("ticker", "date")), batch_id)
     # A day that has no good record left gets a row without a ticker, which replaces its earlier bars.
     empty = typed.groupBy("folder_date").agg(F.max("ok").alias("any"), F.min("file_key").alias("file_key")).filter("not any")
     nothing = [F.lit(None).cast(bronze.schema[c].dataType).alias(c) for c in BAR_COLUMNS]
-    lake.replace_bronze(bronze.select(*BAR_COLUMNS, "file_key").unionByName(empty.select(*nothing, "file_key")))
+    lake.replace_bronze(bronze.select(*BAR_COLUMNS, "file_key").unionByName(empty.select(*nothing, "file_key")), together=True)
 
     rebuild_silver(lake, touched.select("ticker", "year"))
     lake_jobs.recompute_gold(lake, touched.select("ticker", F.col("first_date").alias("_start")))
@@ -97,9 +95,7 @@ def rebuild_silver(lake: Lake, touched: DataFrame) -> None:
     bronze = bronze.select(*BAR_COLUMNS, "file_key", "year", "month", "day")
     folder = F.make_date(*[F.col(p).cast("int") for p in ("year", "month", "day")])
     bronze = bronze.withColumn("folder_date", folder).drop("year", "month", "day")
-    firsts = lake_jobs.first_landing_per_bar(bronze).select(*BAR_COLUMNS)
-    added = firsts.join(history.select("ticker", "date"), ["ticker", "date"], "left_anti")
-    lake.replace_silver(materialize(history.unionByName(added)), emptied)
+    lake.replace_silver(materialize(completed_history(history, bronze, ["folder_date", "file_key"])), emptied)
 
 
 def start_raw_stream(spark: SparkSession, lake: Lake, source: str, checkpoint: str,
