@@ -17,7 +17,7 @@ micro-batches:
    history lacks, the bronze row of the earliest day and smallest key; stored
    rows always win;
 4. gold is recomputed for the tickers the batch touched, from their earliest
-   touched date on.
+   touched date to the last row whose indicators look back on a touched one.
 
 Which tickers and years a batch touches is noted under ``touched`` before the
 first layer changes.  After a failure the stream repeats the batch, and the note
@@ -69,7 +69,7 @@ def apply_landings(lake: Lake, records: DataFrame, batch_id: int) -> None:
     lake.replace_bronze(bronze.select(*BAR_COLUMNS, "file_key").unionByName(empty.select(*nothing, "file_key")), together=True)
 
     rebuild_silver(lake, touched.select("ticker", "year"))
-    lake_jobs.recompute_gold(lake, touched.select("ticker", F.col("first_date").alias("_start")))
+    lake_jobs.recompute_gold(lake, touched.select("ticker", F.col("first_date").alias("_start"), F.col("last_date").alias("_last")))
 
 
 def rebuild_silver(lake: Lake, touched: DataFrame) -> None:
@@ -95,7 +95,7 @@ def rebuild_silver(lake: Lake, touched: DataFrame) -> None:
     bronze = bronze.select(*BAR_COLUMNS, "file_key", "year", "month", "day")
     folder = F.make_date(*[F.col(p).cast("int") for p in ("year", "month", "day")])
     bronze = bronze.withColumn("folder_date", folder).drop("year", "month", "day")
-    lake.replace_silver(materialize(completed_history(history, bronze, ["folder_date", "file_key"])), emptied)
+    lake.replace_silver(completed_history(history, bronze, ["folder_date", "file_key"]), emptied)
 
 
 def start_raw_stream(spark: SparkSession, lake: Lake, source: str, checkpoint: str,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators.alarms import error_alarm
 from barlake.operators.indicators import gold_metrics
-from barlake.schemas import GOLD_COLUMNS, RAW_SCHEMA, RUN_EVENT_SCHEMA
+from barlake.schemas import BAR_SCHEMA, GOLD_COLUMNS, RAW_SCHEMA, RUN_EVENT_SCHEMA
 from barlake.sources.lake import Lake
 from barlake.streaming.alarm_stream import AlarmStore, start_alarm_stream
 from barlake.streaming.raw_stream import start_lake, start_raw_stream
@@ -110,6 +110,24 @@ def test_a_lake_by_ticker_rewrites_only_touched_tickers(spark, scratch):
         assert files(layer, "AAA") != before[layer, "AAA"]
 
 
+def test_a_late_bar_leaves_gold_beyond_its_reach_alone(spark, scratch):
+    """Indicators look back on 30 rows, so the years after these keep their files."""
+    first = dt.date(2022, 11, 1)
+    lake = Lake(spark, f"{scratch}/lake")
+    start_lake(lake, spark.createDataFrame(
+        [("AAA", first + dt.timedelta(days=7 * i), 9.0, 9.0, 9.0, 10.0 + i * i % 7, 5, None, "p", "1") for i in range(120) if i != 15],
+        BAR_SCHEMA))
+    files = lambda: {r[0] for r in spark.read.parquet(lake.layer("gold")).select(F.input_file_name()).distinct().collect()}
+    of_year = lambda found, year: {f for f in found if f"year={year}/" in f}
+    before = files()
+    _stream(spark, lake, f"{scratch}/lake", [[_raw("AAA", first + dt.timedelta(days=7 * 15), 40.0)]])
+    after = files()
+    assert [of_year(after, y) == of_year(before, y) != set() for y in (2022, 2023, 2024, 2025)] == [True, False, True, True]
+    assert lake.gold().count() == 120
+    assert sorted(map(str, lake.gold().select(*GOLD_COLUMNS).collect())) == sorted(
+        map(str, gold_metrics(lake.silver()).select(*GOLD_COLUMNS).collect()))
+
+
 def test_a_repeated_batch_catches_gold_up(spark, scratch, monkeypatch):
     """The failed attempt has taken the bar out of bronze and silver; the next one still takes it out of gold."""
     day = dt.date(2024, 3, 1)
